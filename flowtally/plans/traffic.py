@@ -376,3 +376,20 @@ def file_audit(spark: SparkSession, tables: str) -> DataFrame:
         "up_flow",
         "down_flow",
     )
+
+
+def duplicate_log_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Files collected more than once under different names, with their group's
+    first name, group size and line count."""
+    from flowtally.operators.duplicates import identical_files
+
+    return identical_files(flow_lines(spark, tables))
+
+
+def summary_without_duplicate_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-phone totals counting each identical collected file once."""
+    from flowtally.operators.duplicates import without_repeated_files
+
+    lines = without_repeated_files(flow_lines(spark, tables))
+    recs = REC.parse_traffic_log(lines, keep=[])
+    return M.sum_by_key(recs)
