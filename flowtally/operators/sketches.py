@@ -18,6 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtally.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def _misra_gries(key: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

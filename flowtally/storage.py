@@ -51,3 +51,69 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+# ---------------------------------------------------------------- file system
+#
+# Folder checks go through Hadoop's FileSystem API, so they work on any store
+# Spark can write to (local disk, HDFS, object stores).
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark job finished writing ``folder``: the committer writes
+    the success marker only after every part file is in place."""
+    return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+
+
+def set_aside(spark: SparkSession, folder: str, reason: str) -> str:
+    """Rename ``folder`` to a new sibling name ending in ``.<reason>-<id>``.
+
+    Used for an unfinished output that must be rebuilt: it is moved out of the
+    way, never deleted, so nothing written earlier is lost.
+    """
+    fs, p = _fs_path(spark, folder)
+    target = f"{folder.rstrip('/')}.{reason}-{uuid.uuid4().hex[:12]}"
+    _, t = _fs_path(spark, target)
+    if not fs.rename(p, t):
+        raise OSError(f"could not move {folder} to {target}")
+    return target
+
+
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """``(path, length)`` of every file under ``folder``, recursively.
+
+    Folder metadata only (no content); used where empty files matter, which
+    Spark's file sources skip.
+    """
+    fs, p = _fs_path(spark, folder)
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toUri().getPath(), int(st.getLen())))
+    return out
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible sub-folders of ``folder`` (not starting with _ or .)."""
+    fs, p = _fs_path(spark, folder)
+    names = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and not name.startswith(("_", ".")):
+            names.append(name)
+    return sorted(names)
