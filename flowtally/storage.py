@@ -79,14 +79,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def set_aside(spark: SparkSession, folder: str, reason: str) -> str:
-    """Rename ``folder`` to a new sibling name ending in ``.<reason>-<id>``.
+def set_aside(spark: SparkSession, folder: str, reason: str, hidden: bool = False) -> str:
+    """Rename ``folder`` to a new sibling name ending in ``.<reason>-<id>``
+    (or, with ``hidden``, starting with ``_<reason>-`` so readers skip it).
 
     Used for an unfinished output that must be rebuilt: it is moved out of the
     way, never deleted, so nothing written earlier is lost.
     """
     fs, p = _fs_path(spark, folder)
-    target = f"{folder.rstrip('/')}.{reason}-{uuid.uuid4().hex[:12]}"
+    folder = folder.rstrip("/")
+    tag = uuid.uuid4().hex[:12]
+    if hidden:
+        parent, name = folder.rsplit("/", 1)
+        target = f"{parent}/_{reason}-{tag}-{name}"
+    else:
+        target = f"{folder}.{reason}-{tag}"
     _, t = _fs_path(spark, target)
     if not fs.rename(p, t):
         raise OSError(f"could not move {folder} to {target}")
