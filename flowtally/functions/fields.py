@@ -146,7 +146,7 @@ def name_timestamp(name: Column, marker: str) -> Column:
 def name_date(name: Column, marker: str) -> Column:
     """UTC date written as yyyyMMdd right after ``marker`` in a file name, else null."""
     stamp = F.regexp_extract(name, marker + r"([0-9]{8})", 1)
-    return F.when(stamp != "", F.try_to_date(stamp, F.lit("yyyyMMdd")))
+    return F.when(stamp != "", F.try_to_date(stamp, "yyyyMMdd"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
