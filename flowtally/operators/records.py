@@ -31,8 +31,14 @@ def _keep(df: DataFrame, keep: Sequence[str] | None, value: str) -> list[str]:
 
 
 def with_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the split fields of ``value`` as the array column ``_fields``."""
-    return df.withColumn(FIELDS, X.split_fields(value))
+    """Add the split fields of ``value`` as the array column ``_fields``.
+
+    The array is produced by exploding a one-element array, which yields
+    exactly one row per line. A filter on a generated column cannot be pushed
+    below the generator, so the line is split once and every later filter and
+    projection reads the same array instead of splitting the line again.
+    """
+    return df.select("*", F.explode_outer(F.array(X.split_fields(value))).alias(FIELDS))
 
 
 def filter_short_records(
@@ -113,41 +119,20 @@ def parse_traffic_summary(
 REJECT_REASONS = ("short", "bad_phone", "bad_up", "bad_down")
 
 
-def line_check(value: Column) -> Column:
-    """First failing check of a log line, or null when it can be summed and bucketed.
+def line_check(fields: Column) -> Column:
+    """First failing check of a split log line, or null when it can be summed
+    and bucketed.
 
     The checks never raise: 'short' (under five fields), 'bad_phone' (no
     three-character numeric prefix), 'bad_up' and 'bad_down' (measure not a
     strict signed 64-bit decimal).
     """
-    f = X.split_fields(value)
-    phone = X.field(f, 1)
-    up = X.field_from_end(f, 3)
-    down = X.field_from_end(f, 2)
+    phone = X.field(fields, 1)
+    up = X.field_from_end(fields, 3)
+    down = X.field_from_end(fields, 2)
     return (
-        F.when(F.size(f) < X.MIN_LOG_FIELDS, F.lit("short"))
+        F.when(F.size(fields) < X.MIN_LOG_FIELDS, F.lit("short"))
         .when(~B.has_valid_prefix(phone), F.lit("bad_phone"))
         .when(~X.is_signed_integer(up), F.lit("bad_up"))
         .when(~X.is_signed_integer(down), F.lit("bad_down"))
     )
-
-
-def usable_log_records(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None):
-    """Lines that pass every check of :func:`line_check`, parsed without raising.
-
-    Used by the streaming jobs, where a malformed line must never stop the
-    stream: it is quarantined instead.
-    """
-    cols = _keep(df, keep, value)
-    f = F.col(FIELDS)
-    return (
-        with_fields(df, value)
-        .where(line_check(F.col(value)).isNull())
-        .select(
-            *cols,
-            X.field(f, 1).alias("phone"),
-            X.field_from_end(f, 3).try_cast("bigint").alias("up_flow"),
-            X.field_from_end(f, 2).try_cast("bigint").alias("down_flow"),
-            X.record_millis(f).alias("_record_ms"),
-        )
-    )

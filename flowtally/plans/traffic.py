@@ -217,19 +217,26 @@ def total_flow_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bucket_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Phones and traffic of every prefix bucket; all four buckets, zeros when empty."""
+    """Phones and traffic of every prefix bucket; all four buckets, zeros when empty.
+
+    Empty buckets come from a union with one zero row per bucket and a second
+    (four-row) aggregation; an outer join to the bucket list would make the
+    optimizer push an inferred not-null filter on the bucket into the scan.
+    """
     s = _summary(spark, tables).withColumn("bucket", B.prefix_bucket(F.col("phone")))
+    measures = ["up_flow", "down_flow", "total_flow"]
     per_bucket = s.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("phones"),
-        *_sums(),
-        X.checked_sum("total_flow").alias("total_flow"),
+        F.count(F.lit(1)).alias("phones"), *[X.checked_sum(c).alias(c) for c in measures]
     )
     n_buckets = len(B.DEFAULT_BUCKET_RANGES) + 1
-    all_buckets = spark.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
-    return all_buckets.join(per_bucket, "bucket", "left").select(
-        "bucket",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-          ["phones", "up_flow", "down_flow", "total_flow"]],
+    zeros = spark.range(n_buckets).select(
+        F.col("id").cast("int").alias("bucket"),
+        *[F.lit(0).cast("bigint").alias(c) for c in ["phones", *measures]],
+    )
+    both = per_bucket.unionByName(zeros)
+    return both.groupBy("bucket").agg(
+        F.sum("phones").cast("bigint").alias("phones"),
+        *[X.checked_sum(c).alias(c) for c in measures],
     )
 
 
