@@ -45,3 +45,35 @@ def test_report_matches_sql(spark, request, tables, name):
     got = getattr(traffic, name)(spark, folder)
     want = duckdb_rows(reference_sql(name), folder)
     same_rows([tuple(r) for r in got.collect()], want)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_forecast_matches_sql(spark, request, tables):
+    from flowtally.plans import modeling
+
+    folder = request.getfixturevalue(tables)
+    got = modeling.bucket_traffic_forecast(spark, folder)
+    want = duckdb_rows(reference_sql("bucket_traffic_forecast"), folder)
+    same_rows([tuple(r) for r in got.collect()], want, rel=1e-9)
+
+
+def test_segments_assign_every_phone_to_its_nearest_centre(spark, sf001):
+    import math
+
+    from flowtally.plans import modeling
+
+    rows = modeling.subscriber_usage_segments(spark, sf001).collect()
+    n_phones = traffic.sum_by_key(spark, sf001).count()
+    assert len(rows) == n_phones and len({r.phone for r in rows}) == n_phones
+
+    def scale(v):
+        return math.copysign(math.log1p(abs(v)), v)
+
+    centres = {r.segment: (scale(r.centre_up), scale(r.centre_down)) for r in rows}
+    assert sorted(centres) == list(range(len(centres)))
+    sizes = [centres[s][0] + centres[s][1] for s in sorted(centres)]
+    assert sizes == sorted(sizes)
+    for r in rows:
+        p = (scale(r.up_flow), scale(r.down_flow))
+        d = {s: (p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2 for s, c in centres.items()}
+        assert d[r.segment] <= min(d.values()) + 1e-6
