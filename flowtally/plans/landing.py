@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions import fields as X
+from flowtally.operators import records as REC
 from flowtally.sources.positions import scan_line_positions
 from flowtally.sources.text import decoded_file_path, relative_path
 from flowtally.operators.ordering import sort_by_position as _sort_by_position
@@ -62,3 +64,27 @@ def sort_by_position(spark: SparkSession, folder: str) -> DataFrame:
     return _sort_by_position(scan_line_positions(spark, folder, root=folder)).select(
         "file_path", "file_name", "offset", "label", "value", "position"
     )
+
+
+def gateway_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines, distinct phones and traffic per gateway of a landing folder.
+
+    The gateway is the folder a log file sits in (``<day>/<gateway>/<file>``).
+    Files are decoded by suffix inside the read tasks; lines are parsed like
+    the main job, and a malformed measure fails the query.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    path = relative_path(decoded_file_path(), folder)
+    tagged = lines.select(
+        path.alias("file_path"),
+        F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1).alias("gateway"),
+        "value",
+    )
+    recs = REC.parse_traffic_log(tagged, keep=["gateway", "file_path"])
+    return recs.groupBy("gateway").agg(
+        F.count_distinct("file_path").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("phone").alias("phones"),
+        X.checked_sum("up_flow").alias("up_flow"),
+        X.checked_sum("down_flow").alias("down_flow"),
+    )
