@@ -40,7 +40,10 @@ def identical_files(
     mine = lines.join(members, file).select(
         F.col(file), F.col("same_as"), F.col(line), F.col(value).alias("_mine")
     )
-    theirs = lines.select(
+    # Only the lines of group first files are needed: a semi-join with the
+    # (small) set of their names filters the table before the shuffle.
+    firsts = members.select(F.col("same_as").alias(file)).distinct()
+    theirs = lines.join(firsts, file, "left_semi").select(
         F.col(file).alias("same_as"), F.col(line), F.col(value).alias("_theirs")
     )
     differing = (

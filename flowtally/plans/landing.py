@@ -31,17 +31,33 @@ def codec_of(path):
 def codec_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Files, stored bytes, decoded bytes and lines per codec of a landing folder.
 
-    Contents are decoded inside the read tasks (one file per row); zero-byte
+    Lines are counted with the splittable line reader, which decodes by suffix
+    inside its tasks. Plain files decode to their stored size, so only
+    compressed files are read whole, to measure their decoded size. Zero-byte
     files, which Spark's file sources skip, are added from the folder listing
     as files with no bytes and no lines.
     """
-    whole = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    stats = whole.select(
-        relative_path(decoded_file_path(), folder).alias("file_path"),
+    path = relative_path(decoded_file_path(), folder)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    per_file_lines = reader.text(folder).groupBy(path.alias("file_path")).agg(
+        F.count(F.lit(1)).alias("lines"), F.first("_metadata.file_size").alias("_size")
+    )
+    plain = per_file_lines.where(codec_of(F.col("file_path")) == "none").select(
+        "file_path",
+        F.col("_size").alias("stored_bytes"),
+        F.col("_size").alias("decoded_bytes"),
+        "lines",
+    )
+    compressed_glob = "*{" + ",".join(s for s, _ in CODEC_BY_SUFFIX) + "}"
+    whole = reader.option("pathGlobFilter", compressed_glob).text(folder, wholetext=True).select(
+        path.alias("file_path"),
         F.col("_metadata.file_size").alias("stored_bytes"),
         F.octet_length("value").cast("bigint").alias("decoded_bytes"),
-        F.size(F.regexp_extract_all("value", F.lit(LINE_PATTERN), 0)).cast("bigint").alias("lines"),
     )
+    compressed = whole.join(
+        per_file_lines.select("file_path", "lines"), "file_path", "left"
+    ).select("file_path", "stored_bytes", "decoded_bytes", F.coalesce("lines", F.lit(0)).alias("lines"))
+    stats = plain.unionByName(compressed)
     base = folder.rstrip("/")
     empty = [
         (p[len(base) + 1:] if p.startswith(base + "/") else p, 0, 0, 0)
@@ -49,7 +65,11 @@ def codec_inventory(spark: SparkSession, folder: str) -> DataFrame:
         if n == 0 and not p.rsplit("/", 1)[-1].startswith(("_", "."))
     ]
     if empty:
-        stats = stats.unionByName(spark.createDataFrame(empty, stats.schema))
+        stats = stats.unionByName(
+            spark.createDataFrame(
+                empty, "file_path string, stored_bytes bigint, decoded_bytes bigint, lines bigint"
+            )
+        )
     return stats.groupBy(codec_of(F.col("file_path")).alias("codec")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("stored_bytes").cast("bigint").alias("stored_bytes"),
