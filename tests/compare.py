@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def reference_sql(name: str) -> str:
+def statement_for(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

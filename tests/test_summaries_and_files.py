@@ -3,7 +3,7 @@
 import pytest
 
 from flowtally.plans import summaries, traffic
-from tests.compare import duckdb_rows, reference_sql, same_rows
+from tests.compare import duckdb_rows, statement_for, same_rows
 
 CASES = [
     (summaries, "parse_traffic_summary"),
@@ -19,5 +19,5 @@ CASES = [
 def test_matches_sql(spark, request, tables, module, name):
     folder = request.getfixturevalue(tables)
     got = getattr(module, name)(spark, folder)
-    want = duckdb_rows(reference_sql(name), folder)
+    want = duckdb_rows(statement_for(name), folder)
     same_rows([tuple(r) for r in got.collect()], want)

@@ -4,7 +4,7 @@ of the same question, on the regular and on the deliberately dirty tables."""
 import pytest
 
 from flowtally.plans import traffic
-from tests.compare import duckdb_rows, reference_sql, same_rows
+from tests.compare import duckdb_rows, statement_for, same_rows
 
 REPORTS = [
     "filter_short_records",
@@ -43,7 +43,7 @@ REPORTS = [
 def test_report_matches_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     got = getattr(traffic, name)(spark, folder)
-    want = duckdb_rows(reference_sql(name), folder)
+    want = duckdb_rows(statement_for(name), folder)
     same_rows([tuple(r) for r in got.collect()], want)
 
 
@@ -53,7 +53,7 @@ def test_forecast_matches_sql(spark, request, tables):
 
     folder = request.getfixturevalue(tables)
     got = modeling.bucket_traffic_forecast(spark, folder)
-    want = duckdb_rows(reference_sql("bucket_traffic_forecast"), folder)
+    want = duckdb_rows(statement_for("bucket_traffic_forecast"), folder)
     same_rows([tuple(r) for r in got.collect()], want, rel=1e-9)
 
 
