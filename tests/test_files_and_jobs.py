@@ -197,3 +197,43 @@ def test_rank_summary_per_folder(spark, scratch):
     assert lines == ["A\t5\t5\t10", "B\t4\t0\t4", "A\t1\t2\t3"]
     with pytest.raises(FileExistsError):
         jobs.rank_summary(spark, root, root)
+
+
+def _brute_positions(data: bytes):
+    out, start, i, n = [], 0, 0, len(data)
+    while i < n:
+        if data[i] in (10, 13):
+            end = i
+            i += 2 if data[i] == 13 and i + 1 < n and data[i + 1] == 10 else 1
+            out.append((start, data[start:end].decode("utf-8")))
+            start = i
+        else:
+            i += 1
+    if start < n:
+        out.append((start, data[start:].decode("utf-8")))
+    return out
+
+
+@pytest.mark.parametrize(
+    "data",
+    [
+        RAW,
+        RAW + b"\n",
+        b"\xef\xbb\xbf",
+        b"\xef\xbb\xbf\n",
+        b"x\r",
+        b"\r\n\r\n\r",
+        b"a\r\rb\n\n\xe4\xb8\xad\r\nlong line with tabs\t\t\n" * 40 + b"end",
+        b"\xef\xbb\xbf" + b"0123456789\r\n" * 50,
+    ],
+)
+def test_plain_positions_across_small_splits(spark, scratch, data):
+    write(scratch, "in/f.dat", data)
+    root = os.path.join(scratch, "in")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        got = sorted((r.offset, r.value) for r in P.positioned_lines(spark, root, root=root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == _brute_positions(data)
