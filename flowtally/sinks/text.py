@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from flowtally.functions import fields as X
 from flowtally.operators.ordering import by_total_desc, number_rows
-from flowtally.sources.positions import positioned_lines
+from flowtally.sources.text import decoded_file_path, relative_path
 
 SUMMARY_COLUMNS = ("phone", "up_flow", "down_flow", "total_flow")
 
-# Upper bound on lines per part file, so a part file stays a bounded unit of
-# work when it is read back whole.
+# Upper bound on lines per part file, so no single output file grows without
+# bound when one range partition is large.
 MAX_LINES_PER_FILE = 500_000
 
 
@@ -78,16 +78,31 @@ def read_ordered_lines(
     """The lines of a written folder with ``position``: the 1-based place when
     its part files are read in name order, each top to bottom.
 
+    Lines are read with the splittable line reader; their order is the file
+    name, then the split's start byte, then the row's place in the split (a
+    file scan returns the same rows in the same order each time it runs).
     With ``partition_by`` (for example ``["bucket"]``) the position restarts
     in each ``name=value`` sub-folder, whose value becomes an integer column.
     """
-    lines = positioned_lines(spark, path, root=path)
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            relative_path(decoded_file_path(), path).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_row"),
+            "value",
+        )
+    )
     for name in partition_by:
         lines = lines.withColumn(
             name, F.regexp_extract("file_path", rf"(?:\A|/){name}=([^/]*)/", 1).cast("int")
         )
     numbered = number_rows(
-        lines, [F.col("file_path").asc(), F.col("offset").asc()], "position", partition_by
+        lines,
+        [F.col("file_path").asc(), F.col("_split").asc(), F.col("_row").asc()],
+        "position",
+        partition_by,
     )
     return numbered.select(*partition_by, "position", "value")
 
