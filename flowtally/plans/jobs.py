@@ -29,7 +29,7 @@ from flowtally.sinks import text as W
 from flowtally.sources import text as S
 from flowtally.storage import (
     SUCCESS_MARKER,
-    _fs_path,
+    fs_path,
     is_complete,
     path_exists,
     set_aside,
@@ -157,15 +157,15 @@ def rank_summary(spark: SparkSession, src: str, out: str) -> list[str]:
     ordered.select("output_dir", W.summary_line().alias("value")).write.mode(
         "errorifexists"
     ).option("maxRecordsPerFile", W.MAX_LINES_PER_FILE).partitionBy("output_dir").text(staging)
-    fs, _ = _fs_path(spark, staging)
-    for status in fs.listStatus(_fs_path(spark, staging)[1]):
+    fs, _ = fs_path(spark, staging)
+    for status in fs.listStatus(fs_path(spark, staging)[1]):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("output_dir="):
             run = unquote(name[len("output_dir="):])
-            _, target = _fs_path(spark, targets[run])
+            _, target = fs_path(spark, targets[run])
             if not fs.rename(status.getPath(), target):
                 raise OSError(f"could not move ranking of {run} into place")
-            fs.create(_fs_path(spark, f"{targets[run]}/{SUCCESS_MARKER}")[1]).close()
+            fs.create(fs_path(spark, f"{targets[run]}/{SUCCESS_MARKER}")[1]).close()
     # Only the staging folder made above is removed, now empty but for markers.
-    fs.delete(_fs_path(spark, staging)[1], True)
+    fs.delete(fs_path(spark, staging)[1], True)
     return list(targets.values())

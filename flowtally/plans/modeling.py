@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.functions import buckets as B
 from flowtally.functions import fields as X
 from flowtally.operators import records as REC
-from flowtally.plans.traffic import _summary, flow_lines
+from flowtally.plans.traffic import phone_summary, flow_lines
 from flowtally.storage import reliable_checkpoint
 
 SEGMENTS = 4
@@ -31,7 +31,7 @@ def subscriber_usage_segments(spark: SparkSession, tables: str, k: int = SEGMENT
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    summary = _summary(spark, tables).select(
+    summary = phone_summary(spark, tables).select(
         "phone",
         "up_flow",
         "down_flow",

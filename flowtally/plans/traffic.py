@@ -29,14 +29,14 @@ def flow_lines(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, LOG_TABLE)
 
 
-def _records(spark: SparkSession, tables: str) -> DataFrame:
+def log_records(spark: SparkSession, tables: str) -> DataFrame:
     """``source_file, line_no, phone, up_flow, down_flow`` per kept line."""
     return REC.parse_traffic_log(flow_lines(spark, tables), keep=["source_file", "line_no"])
 
 
-def _summary(spark: SparkSession, tables: str) -> DataFrame:
+def phone_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per-phone ``up_flow, down_flow, total_flow``."""
-    return M.sum_by_key(_records(spark, tables).select("phone", *TRAFFIC))
+    return M.sum_by_key(log_records(spark, tables).select("phone", *TRAFFIC))
 
 
 def _full_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,12 +69,12 @@ def filter_short_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_traffic_log(spark: SparkSession, tables: str) -> DataFrame:
     """Phone and measures of every kept log line."""
-    return _records(spark, tables)
+    return log_records(spark, tables)
 
 
 def add_total(spark: SparkSession, tables: str) -> DataFrame:
     """Every kept log line with ``total_flow = up_flow + down_flow``."""
-    return M.add_total(_records(spark, tables))
+    return M.add_total(log_records(spark, tables))
 
 
 def prefix_bucket(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,35 +106,35 @@ def late_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def sum_by_key(spark: SparkSession, tables: str) -> DataFrame:
     """Per-phone summed upload and download and their total."""
-    return _summary(spark, tables)
+    return phone_summary(spark, tables)
 
 
 def sort_by_key(spark: SparkSession, tables: str) -> DataFrame:
     """Per-phone summary numbered in phone order."""
-    return O.sort_by_key(_summary(spark, tables))
+    return O.sort_by_key(phone_summary(spark, tables))
 
 
 def sort_by_total(spark: SparkSession, tables: str) -> DataFrame:
     """Per-phone summary numbered by total descending, then phone, then upload."""
-    return O.sort_by_total(_summary(spark, tables))
+    return O.sort_by_total(phone_summary(spark, tables))
 
 
 def top_subscribers(spark: SparkSession, tables: str) -> DataFrame:
     """The ten phones with the most traffic."""
-    top = R.top_by_total(_summary(spark, tables), 10)
+    top = R.top_by_total(phone_summary(spark, tables), 10)
     return top.select("rank", "phone", "up_flow", "down_flow", "total_flow")
 
 
 def top_subscribers_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
     """The five heaviest phones of each prefix bucket."""
-    summary = _summary(spark, tables).withColumn("bucket", B.prefix_bucket(F.col("phone")))
+    summary = phone_summary(spark, tables).withColumn("bucket", B.prefix_bucket(F.col("phone")))
     top = R.top_by_total_per_group(summary, "bucket", 5)
     return top.select("bucket", "rank", "phone", "up_flow", "down_flow", "total_flow")
 
 
 def subscriber_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Every phone's rank and dense rank by total; equal totals share them."""
-    ranked = R.shared_ranks(_summary(spark, tables).select("phone", "total_flow"))
+    ranked = R.shared_ranks(phone_summary(spark, tables).select("phone", "total_flow"))
     return ranked.select(
         "phone", "total_flow", F.col("rank").cast("bigint"), F.col("dense_rank").cast("bigint")
     )
@@ -142,13 +142,13 @@ def subscriber_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 def usage_concentration(spark: SparkSession, tables: str) -> DataFrame:
     """Running share of all traffic held by the heaviest phones."""
-    out = R.running_share(_summary(spark, tables).select("phone", "total_flow"))
+    out = R.running_share(phone_summary(spark, tables).select("phone", "total_flow"))
     return out.select("position", "phone", "total_flow", "cumulative_flow", "cumulative_share")
 
 
 def usage_size_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Phones counted by the number of decimal digits of their total."""
-    s = _summary(spark, tables)
+    s = phone_summary(spark, tables)
     digits = F.when(
         F.col("total_flow") > 0, F.length(F.col("total_flow").cast("string"))
     ).otherwise(F.lit(0))
@@ -159,7 +159,7 @@ def usage_size_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def zero_download_subscribers(spark: SparkSession, tables: str) -> DataFrame:
     """Phones whose summed download is zero."""
-    recs = _records(spark, tables)
+    recs = log_records(spark, tables)
     s = recs.groupBy("phone").agg(
         *_sums(), F.count(F.lit(1)).alias("lines")
     )
@@ -168,7 +168,7 @@ def zero_download_subscribers(spark: SparkSession, tables: str) -> DataFrame:
 
 def tied_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Totals held by two or more phones, with those phones in code-point order."""
-    s = _summary(spark, tables)
+    s = phone_summary(spark, tables)
     g = s.groupBy("total_flow").agg(
         F.count(F.lit(1)).alias("phones"), F.sort_array(F.collect_list("phone")).alias("phone_list")
     )
@@ -180,7 +180,7 @@ def normalized_subscriber_totals(spark: SparkSession, tables: str) -> DataFrame:
 
     Raw phones are summed first, so the fold works on one row per spelling.
     """
-    per_spelling = _summary(spark, tables)
+    per_spelling = phone_summary(spark, tables)
     bare = F.regexp_replace("phone", "-", "")
     subscriber = (
         F.when(bare.startswith("+86"), F.substring(bare, 4, 1 << 30))
@@ -209,7 +209,7 @@ def subscriber_activity(spark: SparkSession, tables: str) -> DataFrame:
 def total_flow_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest-rank percentiles of per-phone totals."""
     return R.nearest_rank_percentiles(
-        _summary(spark, tables), ["0.25", "0.5", "0.75", "0.9", "0.99", "1.0"]
+        phone_summary(spark, tables), ["0.25", "0.5", "0.75", "0.9", "0.99", "1.0"]
     )
 
 
@@ -223,7 +223,7 @@ def bucket_totals(spark: SparkSession, tables: str) -> DataFrame:
     (four-row) aggregation; an outer join to the bucket list would make the
     optimizer push an inferred not-null filter on the bucket into the scan.
     """
-    s = _summary(spark, tables).withColumn("bucket", B.prefix_bucket(F.col("phone")))
+    s = phone_summary(spark, tables).withColumn("bucket", B.prefix_bucket(F.col("phone")))
     measures = ["up_flow", "down_flow", "total_flow"]
     per_bucket = s.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("phones"), *[X.checked_sum(c).alias(c) for c in measures]

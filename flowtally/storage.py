@@ -61,7 +61,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,7 +69,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -86,7 +86,7 @@ def set_aside(spark: SparkSession, folder: str, reason: str, hidden: bool = Fals
     Used for an unfinished output that must be rebuilt: it is moved out of the
     way, never deleted, so nothing written earlier is lost.
     """
-    fs, p = _fs_path(spark, folder)
+    fs, p = fs_path(spark, folder)
     folder = folder.rstrip("/")
     tag = uuid.uuid4().hex[:12]
     if hidden:
@@ -94,7 +94,7 @@ def set_aside(spark: SparkSession, folder: str, reason: str, hidden: bool = Fals
         target = f"{parent}/_{reason}-{tag}-{name}"
     else:
         target = f"{folder}.{reason}-{tag}"
-    _, t = _fs_path(spark, target)
+    _, t = fs_path(spark, target)
     if not fs.rename(p, t):
         raise OSError(f"could not move {folder} to {target}")
     return target
@@ -106,7 +106,7 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     Folder metadata only (no content); used where empty files matter, which
     Spark's file sources skip.
     """
-    fs, p = _fs_path(spark, folder)
+    fs, p = fs_path(spark, folder)
     it = fs.listFiles(p, True)
     out = []
     while it.hasNext():
@@ -117,7 +117,7 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the visible sub-folders of ``folder`` (not starting with _ or .)."""
-    fs, p = _fs_path(spark, folder)
+    fs, p = fs_path(spark, folder)
     names = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
