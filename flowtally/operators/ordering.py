@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from flowtally.storage import reliable_checkpoint
 
-_RID = "_rid"
-_PART = "_part"
+# Helper columns of the range-partitioned numbering: a row's id from
+# monotonically_increasing_id (partition index in the high bits, place in the
+# partition in the low ROW_BITS bits) and its partition index.
+ROW_ID = "_rid"
+PART_ID = "_part"
 _N = "_n"
 _START = "_start"
 _GROUP_START = "_group_start"
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+ROW_BITS = 33
 
 
 def number_rows(
@@ -39,16 +42,16 @@ def number_rows(
     group is therefore spread over many tasks like any other range.
     """
     keys = [F.col(c).asc() for c in partition_by] + list(order)
-    tagged = df.orderBy(*keys).withColumn(_RID, F.monotonically_increasing_id())
-    tagged = reliable_checkpoint(tagged).withColumn(_PART, F.shiftright(F.col(_RID), _ROW_BITS))
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_N))
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(_PART, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_START))
-    low_bits = F.col(_RID).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    out = tagged.join(F.broadcast(starts), _PART).withColumn(
+    tagged = df.orderBy(*keys).withColumn(ROW_ID, F.monotonically_increasing_id())
+    tagged = reliable_checkpoint(tagged).withColumn(PART_ID, F.shiftright(F.col(ROW_ID), ROW_BITS))
+    counts = tagged.groupBy(PART_ID).agg(F.count(F.lit(1)).alias(_N))
+    earlier = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(PART_ID, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_START))
+    low_bits = F.col(ROW_ID).bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    out = tagged.join(F.broadcast(starts), PART_ID).withColumn(
         name, (F.col(_START) + low_bits + F.lit(1)).cast("bigint")
     )
-    out = out.drop(_RID, _PART, _START)
+    out = out.drop(ROW_ID, PART_ID, _START)
     if partition_by:
         firsts = out.groupBy(*partition_by).agg(F.min(name).alias(_GROUP_START))
         out = out.join(firsts, list(partition_by)).withColumn(

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.operators.ordering import (
-    _PART,
-    _RID,
-    _ROW_BITS,
+    PART_ID,
+    ROW_ID,
+    ROW_BITS,
     by_total_desc,
     number_rows,
 )
@@ -74,21 +74,21 @@ def running_share(
     table with one row per partition from which the offsets come.
     """
     order = by_total_desc(total, up=None)
-    tagged = df.orderBy(*order).withColumn(_RID, F.monotonically_increasing_id())
-    tagged = reliable_checkpoint(tagged).withColumn(_PART, F.shiftright(F.col(_RID), _ROW_BITS))
-    parts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"), F.sum(total).alias("_s"))
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = df.orderBy(*order).withColumn(ROW_ID, F.monotonically_increasing_id())
+    tagged = reliable_checkpoint(tagged).withColumn(PART_ID, F.shiftright(F.col(ROW_ID), ROW_BITS))
+    parts = tagged.groupBy(PART_ID).agg(F.count(F.lit(1)).alias("_n"), F.sum(total).alias("_s"))
+    earlier = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     starts = parts.select(
-        _PART,
+        PART_ID,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
         F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
         F.sum("_s").over(everything).alias("_grand"),
     )
-    within = Window.partitionBy(_PART).orderBy(_RID).rowsBetween(Window.unboundedPreceding, 0)
-    low_bits = F.col(_RID).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    within = Window.partitionBy(PART_ID).orderBy(ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
+    low_bits = F.col(ROW_ID).bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     out = (
-        tagged.join(F.broadcast(starts), _PART)
+        tagged.join(F.broadcast(starts), PART_ID)
         .withColumn(position, (F.col("_n0") + low_bits + 1).cast("bigint"))
         .withColumn(cumulative, (F.col("_s0") + F.sum(total).over(within)).cast("bigint"))
         .withColumn(
@@ -96,7 +96,7 @@ def running_share(
             F.when(F.col("_grand") != 0, F.col(cumulative) / F.col("_grand")).cast("double"),
         )
     )
-    return out.drop(_RID, _PART, "_n0", "_s0", "_grand")
+    return out.drop(ROW_ID, PART_ID, "_n0", "_s0", "_grand")
 
 
 def nearest_rank_percentiles(

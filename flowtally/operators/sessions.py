@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.operators.ordering import _PART, _RID, _ROW_BITS
+from flowtally.operators.ordering import PART_ID, ROW_ID, ROW_BITS
 from flowtally.storage import reliable_checkpoint
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -37,22 +37,22 @@ def sessionize(
     tagged = (
         df.select(key, time_ms, *measures)
         .orderBy(F.col(key).asc(), F.col(time_ms).asc())
-        .withColumn(_RID, F.monotonically_increasing_id())
+        .withColumn(ROW_ID, F.monotonically_increasing_id())
     )
-    tagged = reliable_checkpoint(tagged).withColumn(_PART, F.shiftright(F.col(_RID), _ROW_BITS))
+    tagged = reliable_checkpoint(tagged).withColumn(PART_ID, F.shiftright(F.col(ROW_ID), ROW_BITS))
 
     # Last record of every partition, and for each partition the last record
     # of the nearest earlier non-empty one.
-    ends = tagged.groupBy(_PART).agg(
-        F.max_by(F.struct(F.col(key).alias("k"), F.col(time_ms).alias("t")), F.col(_RID)).alias("_end"),
+    ends = tagged.groupBy(PART_ID).agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(time_ms).alias("t")), F.col(ROW_ID)).alias("_end"),
     )
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = ends.select(_PART, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    before = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(PART_ID, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
 
-    inside = Window.partitionBy(_PART).orderBy(_RID)
+    inside = Window.partitionBy(PART_ID).orderBy(ROW_ID)
     prev_key = F.lag(key).over(inside)
     prev_time = F.lag(time_ms).over(inside)
-    with_prev = tagged.join(F.broadcast(carry), _PART, "left").select(
+    with_prev = tagged.join(F.broadcast(carry), PART_ID, "left").select(
         "*",
         F.when(prev_key.isNull(), F.col("_carry.k")).otherwise(prev_key).alias("_pk"),
         F.when(prev_key.isNull(), F.col("_carry.t")).otherwise(prev_time).alias("_pt"),
@@ -67,12 +67,12 @@ def sessionize(
     )
 
     # Session number: running count of starts in the global order.
-    per_part = starts.groupBy(_PART).agg(F.sum("_start").alias("_s"))
+    per_part = starts.groupBy(PART_ID).agg(F.sum("_start").alias("_s"))
     offsets = per_part.select(
-        _PART, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0")
+        PART_ID, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0")
     )
-    running = Window.partitionBy(_PART).orderBy(_RID).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.join(F.broadcast(offsets), _PART).withColumn(
+    running = Window.partitionBy(PART_ID).orderBy(ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = starts.join(F.broadcast(offsets), PART_ID).withColumn(
         "_session", F.col("_s0") + F.sum("_start").over(running)
     )
     return numbered.groupBy(key, "_session").agg(
