@@ -36,12 +36,14 @@ def run_stream(
     name: str,
     mode: str = "update",
     available_now: bool = True,
+    every: str = "1 minute",
 ):
     """Run (or resume) ``stream`` into the state table ``name`` of ``store``.
 
     ``update`` streams go to a change table; ``append`` streams go to Spark's
     file sink. With ``available_now`` the call returns once everything
-    available has been processed; otherwise the running query is returned.
+    available has been processed; otherwise the query keeps running on a
+    processing-time trigger of ``every`` and is returned.
     """
     checkpoint = f"{store}/_checkpoints/{name}"
     if mode == "update":
@@ -55,6 +57,8 @@ def run_stream(
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=every)
     query = writer.start(target) if target else writer.start()
     if available_now:
         query.awaitTermination()
