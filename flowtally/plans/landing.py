@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from flowtally.functions import fields as X
 from flowtally.operators import records as REC
-from flowtally.sources.positions import scan_line_positions
+from flowtally.sources.positions import mark_only_files, scan_line_positions
 from flowtally.sources.text import decoded_file_path, relative_path
 from flowtally.operators.ordering import sort_by_position as _sort_by_position
-from flowtally.storage import list_files
 
 # Codec of a file by its name suffix; anything else is read as plain text.
 CODEC_BY_SUFFIX = ((".gz", "gzip"), (".bz2", "bzip2"), (".deflate", "deflate"))
@@ -31,50 +30,49 @@ def codec_of(path):
 def codec_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Files, stored bytes, decoded bytes and lines per codec of a landing folder.
 
-    Lines are counted with the splittable line reader, which decodes by suffix
-    inside its tasks. Plain files decode to their stored size, so only
-    compressed files are read whole, to measure their decoded size. Zero-byte
-    files, which Spark's file sources skip, are added from the folder listing
-    as files with no bytes and no lines.
+    The files come from Spark's own listing of the folder, which, unlike its
+    scans, includes zero-byte files. Stored sizes come from a binary-file scan
+    that reads no content; lines are counted with the splittable line reader,
+    which decodes by suffix inside its tasks. Plain files decode to their
+    stored size, so only compressed files are read whole, to measure their
+    decoded size.
     """
-    path = relative_path(decoded_file_path(), folder)
     reader = spark.read.option("recursiveFileLookup", "true")
-    per_file_lines = reader.text(folder).groupBy(path.alias("file_path")).agg(
-        F.count(F.lit(1)).alias("lines"), F.first("_metadata.file_size").alias("_size")
+    binary = reader.format("binaryFile").load(folder)
+    listed = spark.createDataFrame([(u,) for u in binary.inputFiles()], "uri string").select(
+        relative_path(F.url_decode(F.regexp_replace("uri", r"\+", "%2B")), folder).alias("file_path")
+    )
+    uri_path = F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B"))
+    sizes = binary.select(relative_path(uri_path, folder).alias("file_path"), F.col("length"))
+    path = relative_path(decoded_file_path(), folder)
+    lines = reader.format("text").load(folder).groupBy(path.alias("file_path")).agg(
+        F.count(F.lit(1)).alias("lines")
     )
-    plain = per_file_lines.where(codec_of(F.col("file_path")) == "none").select(
-        "file_path",
-        F.col("_size").alias("stored_bytes"),
-        F.col("_size").alias("decoded_bytes"),
-        "lines",
+    mark_only = mark_only_files(spark, folder, folder).select(
+        "file_path", F.lit(1).cast("bigint").alias("_mark_line")
     )
     compressed_glob = "*{" + ",".join(s for s, _ in CODEC_BY_SUFFIX) + "}"
-    whole = reader.option("pathGlobFilter", compressed_glob).text(folder, wholetext=True).select(
-        path.alias("file_path"),
-        F.col("_metadata.file_size").alias("stored_bytes"),
-        F.octet_length("value").cast("bigint").alias("decoded_bytes"),
+    decoded = (
+        reader.option("pathGlobFilter", compressed_glob)
+        .format("text")
+        .option("wholetext", "true")
+        .load(folder)
+        .select(path.alias("file_path"), F.octet_length("value").cast("bigint").alias("_decoded"))
+    )
+    per_file = (
+        listed.join(sizes, "file_path", "left")
+        .join(lines, "file_path", "left")
+        .join(mark_only, "file_path", "left")
+        .join(decoded, "file_path", "left")
     )
-    compressed = whole.join(
-        per_file_lines.select("file_path", "lines"), "file_path", "left"
-    ).select("file_path", "stored_bytes", "decoded_bytes", F.coalesce("lines", F.lit(0)).alias("lines"))
-    stats = plain.unionByName(compressed)
-    base = folder.rstrip("/")
-    empty = [
-        (p[len(base) + 1:] if p.startswith(base + "/") else p, 0, 0, 0)
-        for p, n in list_files(spark, folder)
-        if n == 0 and not p.rsplit("/", 1)[-1].startswith(("_", "."))
-    ]
-    if empty:
-        stats = stats.unionByName(
-            spark.createDataFrame(
-                empty, "file_path string, stored_bytes bigint, decoded_bytes bigint, lines bigint"
-            )
-        )
-    return stats.groupBy(codec_of(F.col("file_path")).alias("codec")).agg(
+    codec = codec_of(F.col("file_path"))
+    stored = F.coalesce("length", F.lit(0)).cast("bigint")
+    return per_file.groupBy(codec.alias("codec")).agg(
         F.count(F.lit(1)).alias("files"),
-        F.sum("stored_bytes").cast("bigint").alias("stored_bytes"),
-        F.sum("decoded_bytes").cast("bigint").alias("decoded_bytes"),
-        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum(stored).cast("bigint").alias("stored_bytes"),
+        F.sum(F.when(codec == "none", stored).otherwise(F.coalesce("_decoded", F.lit(0))))
+        .cast("bigint").alias("decoded_bytes"),
+        F.sum(F.coalesce("lines", "_mark_line", F.lit(0))).cast("bigint").alias("lines"),
     )
 
 

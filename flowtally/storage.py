@@ -100,21 +100,6 @@ def set_aside(spark: SparkSession, folder: str, reason: str, hidden: bool = Fals
     return target
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """``(path, length)`` of every file under ``folder``, recursively.
-
-    Folder metadata only (no content); used where empty files matter, which
-    Spark's file sources skip.
-    """
-    fs, p = fs_path(spark, folder)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        out.append((st.getPath().toUri().getPath(), int(st.getLen())))
-    return out
-
-
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the visible sub-folders of ``folder`` (not starting with _ or .)."""
     fs, p = fs_path(spark, folder)

@@ -62,10 +62,11 @@ def test_codec_inventory_counts_empty_files(spark, scratch):
     write(scratch, "g.dat.gz", gzip.compress(RAW))
     write(scratch, "e.dat.gz", gzip.compress(b""))
     write(scratch, "zero.dat", b"")
+    write(scratch, "mark.dat", b"\xef\xbb\xbf")
     write(scratch, "_SUCCESS", b"")
     got = {r.codec: tuple(r)[1:] for r in codec_inventory(spark, scratch).collect()}
     assert got == {
-        "none": (2, len(RAW), len(RAW), 5),
+        "none": (3, len(RAW) + 3, len(RAW) + 3, 6),
         "gzip": (2, len(gzip.compress(RAW)) + len(gzip.compress(b"")), len(RAW), 5),
     }
 
