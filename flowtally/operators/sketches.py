@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.shipping import ship_by_value
+from flowtally.storage import reliable_checkpoint
 
 ship_by_value(__name__)
 
@@ -61,14 +62,16 @@ def frequent_items(
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
         _misra_gries(key, k), f"{key} string, _count long, _seen long"
     )
-    merged = summaries.groupBy(key).agg(F.sum("_count").alias(count), F.sum("_seen").alias("_seen"))
-    n = F.sum("_seen").over(Window.partitionBy())
+    # The merged summaries hold at most k+1 rows per input partition; keeping
+    # them lets the total and the filter read them without a second pass.
+    merged = reliable_checkpoint(
+        summaries.groupBy(key).agg(F.sum("_count").alias(count), F.sum("_seen").alias("_seen"))
+    )
+    n = merged.agg(F.sum("_seen")).scalar()
     # An item's estimate is at most error/2 * n below its count, so the
     # threshold halfway keeps every item at min_share and none below
     # min_share - error.
-    threshold = (F.lit(min_share) - F.lit(error) / 2) * F.col("_n")
-    return (
-        merged.withColumn("_n", n)
-        .where(F.col(key).isNotNull() & (F.col(count) >= threshold))
-        .select(key, F.col(count).cast("bigint").alias(count))
+    threshold = (F.lit(min_share) - F.lit(error) / 2) * n
+    return merged.where(F.col(key).isNotNull() & (F.col(count) >= threshold)).select(
+        key, F.col(count).cast("bigint").alias(count)
     )
