@@ -153,7 +153,7 @@ def rank_summary(spark: SparkSession, src: str, out: str) -> list[str]:
     lines = S.scan_job_output(spark, [f"{src}/{n}" for n in names], root=src)
     recs = M.add_total(REC.parse_traffic_summary(lines, keep=["output_dir"]))
     staging = f"{out}/_ranking-{uuid.uuid4().hex}"
-    ordered = recs.orderBy(F.col("output_dir").asc(), *by_total_desc())
+    ordered = W.ordered_for_write(recs, [F.col("output_dir").asc(), *by_total_desc()])
     ordered.select("output_dir", W.summary_line().alias("value")).write.mode(
         "errorifexists"
     ).option("maxRecordsPerFile", W.MAX_LINES_PER_FILE).partitionBy("output_dir").text(staging)

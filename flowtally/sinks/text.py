@@ -41,6 +41,21 @@ def summary_line(columns: Sequence[str] = SUMMARY_COLUMNS) -> Column:
     )
 
 
+# Part files are named part-00000, part-00001, ...: with more than this many
+# write tasks the numbers gain a digit and name order stops following the
+# range order.
+MAX_ORDERED_PARTS = 99_999
+
+
+def ordered_for_write(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order`` so that part files in
+    name order hold the rows in order."""
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if limit > MAX_ORDERED_PARTS:
+        return df.repartitionByRange(MAX_ORDERED_PARTS, *order).sortWithinPartitions(*order)
+    return df.orderBy(*order)
+
+
 def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_LINES_PER_FILE)
     if partition_by:
@@ -50,14 +65,14 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 def write_tsv(df: DataFrame, path: str, key: str = "phone") -> None:
     """Write the summary in ``key`` order; fails if ``path`` exists."""
-    ordered = df.orderBy(F.col(key).asc())
+    ordered = ordered_for_write(df, [F.col(key).asc()])
     _write(ordered.select(summary_line().alias("value")), path)
 
 
 def write_ranking(df: DataFrame, path: str) -> None:
     """Write the summary by total descending, then phone, then upload; part
     files in name order give the ranking. Fails if ``path`` exists."""
-    ordered = df.orderBy(*by_total_desc())
+    ordered = ordered_for_write(df, by_total_desc())
     _write(ordered.select(summary_line().alias("value")), path)
 
 
@@ -68,7 +83,10 @@ def write_bucketed(df: DataFrame, path: str, bucket: str = "bucket", key: str =
     ordered part files instead of one task; the writer's required grouping by
     bucket is already met by the sort, so it adds no second sort.
     """
-    ordered = df.repartitionByRange(F.col(bucket), F.col(key)).sortWithinPartitions(bucket, key)
+    parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_PARTS)
+    ordered = df.repartitionByRange(parts, F.col(bucket), F.col(key)).sortWithinPartitions(
+        bucket, key
+    )
     _write(ordered.select(bucket, summary_line().alias("value")), path, [bucket])
 
 
