@@ -83,10 +83,12 @@ def write_bucketed(df: DataFrame, path: str, bucket: str = "bucket", key: str =
     ordered part files instead of one task; the writer's required grouping by
     bucket is already met by the sort, so it adds no second sort.
     """
-    parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_PARTS)
-    ordered = df.repartitionByRange(parts, F.col(bucket), F.col(key)).sortWithinPartitions(
-        bucket, key
-    )
+    cols = [F.col(bucket), F.col(key)]
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_PARTS:
+        ranged = df.repartitionByRange(MAX_ORDERED_PARTS, *cols)
+    else:
+        ranged = df.repartitionByRange(*cols)
+    ordered = ranged.sortWithinPartitions(bucket, key)
     _write(ordered.select(bucket, summary_line().alias("value")), path, [bucket])
 
 
