@@ -12,7 +12,13 @@ from flowtally.sources.text import decoded_file_path, relative_path
 from flowtally.operators.ordering import sort_by_position as _sort_by_position
 
 # Codec of a file by its name suffix; anything else is read as plain text.
-CODEC_BY_SUFFIX = ((".gz", "gzip"), (".bz2", "bzip2"), (".deflate", "deflate"))
+CODEC_BY_SUFFIX = (
+    (".gz", "gzip"),
+    (".bz2", "bzip2"),
+    (".deflate", "deflate"),
+    (".lz4", "lz4"),
+    (".snappy", "snappy"),
+)
 
 # One line: text up to and including its terminator (LF, CRLF or lone CR), or
 # a final unterminated run of text.

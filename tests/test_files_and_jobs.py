@@ -238,3 +238,18 @@ def test_plain_positions_across_small_splits(spark, scratch, data):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == _brute_positions(data)
+
+
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_hadoop_framed_codecs(spark, scratch, codec):
+    out = os.path.join(scratch, "in")
+    lines = ["a\tb", "", "c中"]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.option(
+        "compression", codec
+    ).text(out)
+    assert sorted(r.value for r in S.scan_compressed(spark, out).collect()) == sorted(lines)
+    rows = P.scan_line_positions(spark, out, root=out).orderBy("offset").collect()
+    assert [(r.offset, r.value) for r in rows] == [(0, "a\tb"), (4, ""), (5, "c中")]
+    assert all(not r.file_name.endswith("." + codec) for r in rows)
+    got = {r.codec: (r.files, r.decoded_bytes, r.lines) for r in codec_inventory(spark, out).collect()}
+    assert got == {codec: (1, 10, 3)}
