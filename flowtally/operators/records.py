@@ -115,10 +115,6 @@ def parse_traffic_summary(
     )
 
 
-# Reasons a delivered line cannot be summed or bucketed, in the order checked.
-REJECT_REASONS = ("short", "bad_phone", "bad_up", "bad_down")
-
-
 def line_check(fields: Column) -> Column:
     """First failing check of a split log line, or null when it can be summed
     and bucketed.

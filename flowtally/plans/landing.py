@@ -20,10 +20,6 @@ CODEC_BY_SUFFIX = (
     (".snappy", "snappy"),
 )
 
-# One line: text up to and including its terminator (LF, CRLF or lone CR), or
-# a final unterminated run of text.
-LINE_PATTERN = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+"
-
 
 def codec_of(path):
     expr = None
