@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.storage import is_complete, path_exists, set_aside
+from flowtally.storage import is_complete, path_exists, set_aside, subfolders
 
 
 def _change_writer(spark: SparkSession, folder: str):
@@ -66,14 +66,38 @@ def run_stream(
     return query
 
 
-def current(
-    spark: SparkSession, store: str, name: str, keys: Sequence[str], schema: str
-) -> DataFrame:
-    """The current rows of a change table: per key, the latest batch's row."""
-    folder = f"{store}/state/{name}"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
+BASE = "_base"
+
+
+def _latest_base(spark: SparkSession, folder: str) -> int | None:
+    """Batch id covered by the newest complete compacted snapshot, if any."""
+    base = f"{folder}/{BASE}"
+    if not path_exists(spark, base):
+        return None
+    done = [
+        int(n.split("=", 1)[1])
+        for n in subfolders(spark, base)
+        if n.startswith("upto=") and is_complete(spark, f"{base}/{n}")
+    ]
+    return max(done) if done else None
+
+
+def _changes(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
+    """Change rows to consider: the newest snapshot (as its batch) plus the
+    batches after it, up to ``upto`` when given."""
     changes = spark.read.parquet(folder)
+    base = _latest_base(spark, folder)
+    if base is not None:
+        snapshot = spark.read.parquet(f"{folder}/{BASE}/upto={base}").withColumn(
+            "batch_id", F.lit(base)
+        )
+        changes = changes.where(F.col("batch_id") > base).unionByName(snapshot)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    return changes
+
+
+def _latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -81,6 +105,37 @@ def current(
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def current(
+    spark: SparkSession, store: str, name: str, keys: Sequence[str], schema: str
+) -> DataFrame:
+    """The current rows of a change table: per key, the latest batch's row.
+
+    When the table has been compacted, the newest snapshot stands for every
+    batch up to it and only later batches are read (the batch folders are
+    pruned by their ``batch_id``).
+    """
+    folder = f"{store}/state/{name}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return _latest_rows(_changes(spark, folder), keys)
+
+
+def compact(spark: SparkSession, store: str, name: str, keys: Sequence[str]) -> int | None:
+    """Write the current rows of a change table as a snapshot covering every
+    batch so far, so that later reads skip those batches. Nothing is deleted,
+    and a stream may keep appending meanwhile. Returns the last batch id
+    covered (None for an empty table)."""
+    folder = f"{store}/state/{name}"
+    if not path_exists(spark, folder):
+        return None
+    last = spark.read.parquet(folder).agg(F.max("batch_id")).collect()[0][0]
+    if last is None or last == _latest_base(spark, folder):
+        return last
+    rows = _latest_rows(_changes(spark, folder, upto=last), keys)
+    rows.write.mode("errorifexists").parquet(f"{folder}/{BASE}/upto={last}")
+    return last
+
+
 def appended(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
     """The rows an append stream has written to its state table."""
     folder = f"{store}/state/{name}"
