@@ -140,3 +140,31 @@ def test_bad_prefix_fails(spark, phone):
 def test_line_check_reasons(spark, value, reason):
     df = REC.with_fields(lines(spark, [value]))
     assert df.select(REC.line_check(F.col(REC.FIELDS)).alias("r")).collect()[0].r == reason
+
+
+@pytest.fixture()
+def ansi_off(spark):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield spark
+    spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [T.join(["t", "A", "1.5", "6", "200"])],
+        [T.join(["t", "A", "9223372036854775808", "6", "200"])],
+        [T.join(["t", "A", "9223372036854775807", "0", "1"]), T.join(["t", "A", "1", "0", "1"])],
+        [T.join(["t", "A", "9223372036854775807", "1", "1"])],
+    ],
+)
+def test_errors_do_not_depend_on_ansi_mode(ansi_off, values):
+    with pytest.raises(PySparkException):
+        M.sum_by_key(REC.parse_traffic_log(lines(ansi_off, values), keep=[])).collect()
+
+
+def test_prefix_errors_do_not_depend_on_ansi_mode(ansi_off):
+    df = ansi_off.createDataFrame([("ab3",)], "phone string")
+    with pytest.raises(PySparkException):
+        df.select(B.prefix_bucket(F.col("phone"))).collect()

@@ -77,3 +77,20 @@ def test_segments_assign_every_phone_to_its_nearest_centre(spark, sf001):
         p = (scale(r.up_flow), scale(r.down_flow))
         d = {s: (p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2 for s, c in centres.items()}
         assert d[r.segment] <= min(d.values()) + 1e-6
+
+
+@pytest.mark.parametrize(
+    "name", ["hourly_traffic", "daily_subscriber_usage", "late_records", "subscriber_activity",
+             "daily_bucket_totals", "bucket_traffic_forecast"]
+)
+def test_time_reports_ignore_the_session_time_zone(spark, sf001, name):
+    from flowtally.plans import modeling
+
+    module = modeling if name == "bucket_traffic_forecast" else traffic
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in getattr(module, name)(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    same_rows(got, duckdb_rows(statement_for(name), sf001))
