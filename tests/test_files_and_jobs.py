@@ -253,3 +253,17 @@ def test_hadoop_framed_codecs(spark, scratch, codec):
     assert all(not r.file_name.endswith("." + codec) for r in rows)
     got = {r.codec: (r.files, r.decoded_bytes, r.lines) for r in codec_inventory(spark, out).collect()}
     assert got == {codec: (1, 10, 3)}
+
+
+def test_packing_caps_read_tasks_at_256_mib(spark, scratch):
+    write(scratch, "a.dat", b"x\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+        S.scan_small_files(spark, scratch)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(256 * 1024 * 1024)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+        S.scan_small_files(spark, scratch)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
