@@ -92,19 +92,12 @@ def write_bucketed(df: DataFrame, path: str, bucket: str = "bucket", key: str =
     _write(ordered.select(bucket, summary_line().alias("value")), path, [bucket])
 
 
-def read_ordered_lines(
-    spark: SparkSession, path: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """The lines of a written folder with ``position``: the 1-based place when
-    its part files are read in name order, each top to bottom.
-
-    Lines are read with the splittable line reader; their order is the file
-    name, then the split's start byte, then the row's place in the split (a
-    file scan returns the same rows in the same order each time it runs).
-    With ``partition_by`` (for example ``["bucket"]``) the position restarts
-    in each ``name=value`` sub-folder, whose value becomes an integer column.
-    """
-    lines = (
+def lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+    """The lines below ``path`` with the columns that give their file order:
+    ``file_path`` (relative to ``path``), ``_split`` (the split's start byte)
+    and ``_row`` (the row's place in its split). A file scan returns the same
+    rows in the same order each time it runs, so the order is stable."""
+    return (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
         .select(
@@ -114,16 +107,28 @@ def read_ordered_lines(
             "value",
         )
     )
+
+
+def file_order() -> list[Column]:
+    """Sort order of :func:`lines_in_file_order` rows."""
+    return [F.col("file_path").asc(), F.col("_split").asc(), F.col("_row").asc()]
+
+
+def read_ordered_lines(
+    spark: SparkSession, path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """The lines of a written folder with ``position``: the 1-based place when
+    its part files are read in name order, each top to bottom.
+
+    With ``partition_by`` (for example ``["bucket"]``) the position restarts
+    in each ``name=value`` sub-folder, whose value becomes an integer column.
+    """
+    lines = lines_in_file_order(spark, path)
     for name in partition_by:
         lines = lines.withColumn(
             name, F.regexp_extract("file_path", rf"(?:\A|/){name}=([^/]*)/", 1).cast("int")
         )
-    numbered = number_rows(
-        lines,
-        [F.col("file_path").asc(), F.col("_split").asc(), F.col("_row").asc()],
-        "position",
-        partition_by,
-    )
+    numbered = number_rows(lines, file_order(), "position", partition_by)
     return numbered.select(*partition_by, "position", "value")
 
 
