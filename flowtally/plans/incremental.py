@@ -115,15 +115,16 @@ def _write_version(spark: SparkSession, table: str, df: DataFrame, batch: str) -
     C.append_commits(spark, table, [(version, batch, C.now())], VERSION_COMMITS)
 
 
-def _merged(spark: SparkSession, table: str) -> set[str]:
-    return {r.batch for r in _versions(spark, table).select("batch").collect()}
+def _merged(spark: SparkSession, table: str, batch: str) -> bool:
+    """Whether ``batch`` has been committed to the table."""
+    return not _versions(spark, table).where(F.col("batch") == batch).isEmpty()
 
 
 def seed_totals(spark: SparkSession, table: str, summary_lines: DataFrame, batch: str = "seed") -> bool:
     """Seed the table from earlier summary lines (stored totals ignored).
     A no-op once ``batch`` has been committed; returns whether it wrote."""
     table = table.rstrip("/")
-    if batch in _merged(spark, table):
+    if _merged(spark, table, batch):
         return False
     recs = REC.parse_traffic_summary(summary_lines, keep=[])
     base = current_totals(spark, table)
@@ -135,7 +136,7 @@ def merge_into_totals(spark: SparkSession, table: str, lines: DataFrame, batch:
     """Merge per-phone sums of the log ``lines`` into the table as ``batch``.
     A no-op when ``batch`` was merged before; returns whether it wrote."""
     table = table.rstrip("/")
-    if batch in _merged(spark, table):
+    if _merged(spark, table, batch):
         return False
     sums = M.sum_by_key(REC.parse_traffic_log(lines, keep=[]))
     _write_version(spark, table, _combine(current_totals(spark, table), sums), batch)
