@@ -88,7 +88,7 @@ def current_daily_totals(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merged totals
 
-VERSION_COMMITS = "version bigint, batch string, committed_at timestamp"
+VERSION_COMMITS = "version bigint, batch string, snapshot string, committed_at timestamp"
 TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint"
 
 
@@ -96,23 +96,31 @@ def _versions(spark: SparkSession, table: str) -> DataFrame:
     return C.commits(spark, table, VERSION_COMMITS)
 
 
+def _latest_version(spark: SparkSession, table: str):
+    """``(version, snapshot folder)`` of the newest commit, or ``(None, None)``."""
+    row = _versions(spark, table).agg(F.max_by(F.struct("version", "snapshot"), "version").alias("v")).collect()[0].v
+    return (None, None) if row is None else (row.version, row.snapshot)
+
+
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed version of the totals table (empty before the seed)."""
     table = table.rstrip("/")
-    latest = _versions(spark, table).agg(F.max("version").alias("v")).collect()[0].v
-    if latest is None:
+    _, snapshot = _latest_version(spark, table)
+    if snapshot is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table}/v={latest}")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table}/{snapshot}")
 
 
 def _write_version(spark: SparkSession, table: str, df: DataFrame, batch: str) -> None:
-    log = _versions(spark, table)
-    latest = log.agg(F.max("version").alias("v")).collect()[0].v
+    """Write a new snapshot folder, then commit it. A snapshot left by a run
+    that stopped before its commit is never read, and never in the way."""
+    latest, _ = _latest_version(spark, table)
     version = 0 if latest is None else latest + 1
+    snapshot = f"v={version}-{C.new_run_id()}"
     df.select("phone", "up_flow", "down_flow", "total_flow").write.mode("errorifexists").parquet(
-        f"{table}/v={version}"
+        f"{table}/{snapshot}"
     )
-    C.append_commits(spark, table, [(version, batch, C.now())], VERSION_COMMITS)
+    C.append_commits(spark, table, [(version, batch, snapshot, C.now())], VERSION_COMMITS)
 
 
 def _merged(spark: SparkSession, table: str, batch: str) -> bool:
