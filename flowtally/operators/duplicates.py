@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtally.storage import reliable_checkpoint
+
 
 def _fingerprints(lines: DataFrame, file: str, line: str, value: str) -> DataFrame:
     h1 = F.xxhash64(F.col(line), F.col(value)).cast("decimal(38,0)")
@@ -35,6 +37,9 @@ def identical_files(
         .where(F.col("group_files") >= 2)
         .select(file, "same_as", "group_files", "lines")
     )
+    # One row per repeated file: kept, so the fingerprint pass over every
+    # line runs once although three branches below read the groups.
+    groups = reliable_checkpoint(groups)
     # Exact check: every line of a member equals the same line of its group's first file.
     members = groups.where(F.col(file) != F.col("same_as")).select(file, "same_as")
     mine = lines.join(members, file).select(

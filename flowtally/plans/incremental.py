@@ -25,7 +25,7 @@ from flowtally.functions import fields as X
 from flowtally.operators import measures as M
 from flowtally.operators import records as REC
 from flowtally.sinks import commits as C
-from flowtally.storage import path_exists
+from flowtally.storage import path_exists, reliable_checkpoint
 
 DAY_COMMITS = "day date, run string, committed_at timestamp"
 DAILY_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint, day date, run string"
@@ -50,22 +50,30 @@ def build_daily_totals(
 ) -> list:
     """Build the given ``days`` (dates, ``None`` for lines without a dated file
     name) into ``table``; without ``days``, build every day not yet committed.
-    Returns the days built."""
+    Returns the days built.
+
+    The log is read once: the per-day totals are aggregated and kept, and the
+    days they hold (a short list) come from that small table.
+    """
     table = table.rstrip("/")
-    present = [r.day for r in lines.select(file_day().alias("day")).distinct().collect()]
+    day = file_day()
     if days is None:
-        done = {r.day for r in C.commits(spark, table, DAY_COMMITS).select("day").distinct().collect()}
-        todo = [d for d in present if d not in done]
+        done = [r.day for r in C.commits(spark, table, DAY_COMMITS).select("day").distinct().collect()]
+        dated = [d for d in done if d is not None]
+        wanted = ~day.isin(dated) if dated else F.lit(True)
+        wanted = (wanted & day.isNotNull()) | (day.isNull() if None not in done else F.lit(False))
     else:
         todo = list(days)
+        wanted = F.lit(False)
+        for d in todo:
+            wanted = wanted | (day.isNull() if d is None else day == F.lit(d))
+    totals = reliable_checkpoint(daily_totals(lines.where(wanted)))
+    if days is None:
+        todo = [r.day for r in totals.select("day").distinct().collect()]
     if not todo:
         return []
     run = C.new_run_id()
-    wanted = F.lit(False)
-    for d in todo:
-        wanted = wanted | (file_day().isNull() if d is None else file_day() == F.lit(d))
-    totals = daily_totals(lines.where(wanted)).withColumn("run", F.lit(run))
-    totals.write.mode("append").partitionBy("day", "run").parquet(table)
+    totals.withColumn("run", F.lit(run)).write.mode("append").partitionBy("day", "run").parquet(table)
     at = C.now()
     C.append_commits(spark, table, [(d, run, at) for d in todo], DAY_COMMITS)
     return todo

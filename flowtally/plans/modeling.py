@@ -98,6 +98,9 @@ def bucket_traffic_forecast(
         X.millis_to_day(F.col("ms")).alias("day"),
         hour_of_day.cast("int").alias("hour_of_day"),
     ).agg(X.checked_sum("flow").alias("flow"))
+    # A few rows per bucket, day and hour: kept, so the log is read once
+    # although the latest day and the profile both read it.
+    hourly = reliable_checkpoint(hourly)
     last_day = hourly.agg(F.max("day")).scalar()
     window = hourly.where(F.col("day") > F.date_sub(last_day, history_days))
     n_buckets = len(B.DEFAULT_BUCKET_RANGES) + 1
