@@ -18,7 +18,7 @@ from flowtally.operators import measures as M
 from flowtally.operators import ordering as O
 from flowtally.operators import rankings as R
 from flowtally.operators import records as REC
-from flowtally.storage import load_table
+from flowtally.storage import load_table, reliable_checkpoint
 
 LOG_TABLE = "flow_lines"
 
@@ -167,12 +167,17 @@ def zero_download_subscribers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tied_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Totals held by two or more phones, with those phones in code-point order."""
-    s = phone_summary(spark, tables)
-    g = s.groupBy("total_flow").agg(
-        F.count(F.lit(1)).alias("phones"), F.sort_array(F.collect_list("phone")).alias("phone_list")
-    )
-    return g.where(F.col("phones") >= 2)
+    """Totals held by two or more phones, with those phones in code-point order.
+
+    Totals are counted first (a partial aggregation); only the phones of tied
+    totals are then gathered into lists, so the many phones with a total of
+    their own never travel as list elements.
+    """
+    s = reliable_checkpoint(phone_summary(spark, tables).select("phone", "total_flow"))
+    tied = s.groupBy("total_flow").agg(F.count(F.lit(1)).alias("phones")).where(F.col("phones") >= 2)
+    members = s.join(tied.select("total_flow"), "total_flow", "left_semi")
+    lists = members.groupBy("total_flow").agg(F.sort_array(F.collect_list("phone")).alias("phone_list"))
+    return tied.join(lists, "total_flow").select("total_flow", "phones", "phone_list")
 
 
 def normalized_subscriber_totals(spark: SparkSession, tables: str) -> DataFrame:
