@@ -267,3 +267,17 @@ def test_packing_caps_read_tasks_at_256_mib(spark, scratch):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_command_line(spark, scratch):
+    from flowtally.__main__ import main
+
+    src = make_logs(os.path.join(scratch, "logs"))
+    out = os.path.join(scratch, "out")
+    assert main(["summarize-and-rank", src, out], spark=spark) == 0
+    r = [x.value for x in W.read_ordered_lines(spark, out + "_sorted").orderBy("position").collect()]
+    assert r == ["13900000001\t6\t6\t12", "15000000002\t1\t2\t3"]
+    with pytest.raises(SystemExit):
+        main(["summarize-and-rank", src], spark=spark)
+    with pytest.raises(FileExistsError):
+        main(["summarize-and-rank", src, out], spark=spark)
