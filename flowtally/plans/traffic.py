@@ -180,24 +180,42 @@ def tied_totals(spark: SparkSession, tables: str) -> DataFrame:
     return tied.join(lists, "total_flow").select("total_flow", "phones", "phone_list")
 
 
+def folded_subscriber(phone: str = "phone"):
+    """The phone with every '-' removed, then one leading '+86' or, failing
+    that, one leading '0086' removed; nothing else changes."""
+    bare = F.regexp_replace(phone, "-", "")
+    return (
+        F.when(bare.startswith("+86"), F.substring(bare, 4, 1 << 30))
+        .when(bare.startswith("0086"), F.substring(bare, 5, 1 << 30))
+        .otherwise(bare)
+    )
+
+
 def normalized_subscriber_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Totals per subscriber after folding '+86', '0086' and dashes out of phones.
 
     Raw phones are summed first, so the fold works on one row per spelling.
     """
     per_spelling = phone_summary(spark, tables)
-    bare = F.regexp_replace("phone", "-", "")
-    subscriber = (
-        F.when(bare.startswith("+86"), F.substring(bare, 4, 1 << 30))
-        .when(bare.startswith("0086"), F.substring(bare, 5, 1 << 30))
-        .otherwise(bare)
-    )
-    out = per_spelling.groupBy(subscriber.alias("subscriber")).agg(
+    out = per_spelling.groupBy(folded_subscriber().alias("subscriber")).agg(
         F.count(F.lit(1)).alias("spellings"), *_sums()
     )
     return M.add_total(out)
 
 
+def phone_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Subscribers whose phone appears under two or more spellings, with the
+    spellings in code-point order and the traffic of each fold, for cleaning
+    the phone field at its source."""
+    per_spelling = phone_summary(spark, tables).withColumn("subscriber", folded_subscriber())
+    out = per_spelling.groupBy("subscriber").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sort_array(F.collect_list("phone")).alias("spelling_list"),
+        X.checked_sum("total_flow").alias("total_flow"),
+    )
+    return out.where(F.col("spellings") >= 2)
+
+
 def subscriber_activity(spark: SparkSession, tables: str) -> DataFrame:
     """First and last record time and active days of every phone."""
     lines = REC.kept_log_fields(flow_lines(spark, tables))

@@ -22,6 +22,7 @@ REPORTS = [
     "zero_download_subscribers",
     "tied_totals",
     "normalized_subscriber_totals",
+    "phone_spelling_variants",
     "subscriber_activity",
     "total_flow_percentiles",
     "bucket_totals",
