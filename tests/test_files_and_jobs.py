@@ -281,3 +281,16 @@ def test_command_line(spark, scratch):
         main(["summarize-and-rank", src], spark=spark)
     with pytest.raises(FileExistsError):
         main(["summarize-and-rank", src, out], spark=spark)
+
+
+def test_resume_bucketed_rebuilds_unfinished_buckets(spark, scratch):
+    src = make_logs(os.path.join(scratch, "logs"))
+    out = os.path.join(scratch, "out")
+    # An unfinished bucketed summary: one bucket folder, no success marker.
+    write(out, "bucket=0/part-00000.txt", b"13900000001\t1\t1\t2\n")
+    jobs.resume_summarize_and_rank(spark, src, out, bucketed=True)
+    back = W.read_ordered_lines(spark, out, ["bucket"]).orderBy("bucket", "position").collect()
+    assert [(r.bucket, r.value) for r in back] == [
+        (0, "13900000001\t6\t6\t12"), (1, "15000000002\t1\t2\t3")]
+    ranking = [r.value for r in W.read_ordered_lines(spark, out + "_sorted").orderBy("position").collect()]
+    assert ranking == ["13900000001\t6\t6\t12", "15000000002\t1\t2\t3"]
