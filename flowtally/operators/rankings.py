@@ -51,13 +51,66 @@ def top_by_total_per_group(
     )
 
 
-def shared_ranks(df: DataFrame, total: str = "total_flow") -> DataFrame:
-    """Add ``rank`` (1 + phones with a larger total) and ``dense_rank``
-    (1 + distinct larger totals). Equal totals share both."""
-    numbered = number_rows(df, by_total_desc(total, up=None), "_pos")
-    firsts = numbered.groupBy(total).agg(F.min("_pos").alias("rank"))
-    dense = number_rows(firsts.select(total), [F.col(total).desc()], "dense_rank")
-    return numbered.join(firsts, total).join(dense, total).drop("_pos")
+def shared_ranks(df: DataFrame, total: str = "total_flow", key: str = "phone") -> DataFrame:
+    """Add ``rank`` (1 + rows with a larger total) and ``dense_rank``
+    (1 + distinct larger totals). Equal totals share both.
+
+    One range sort by (total descending, key); every row compares its total
+    with the row before it (the first row of a partition borrows the last total
+    of the previous one). A row that starts a new total starts a tie group:
+    its place is the group's rank and the running count of starts is the dense
+    rank, both carried across partitions through tables with one row per
+    partition. No join on the total, so a total shared by very many rows (zero,
+    say) never lands in one task.
+    """
+    tagged = df.orderBy(*by_total_desc(total, key, up=None)).withColumn(
+        ROW_ID, F.monotonically_increasing_id()
+    )
+    tagged = reliable_checkpoint(tagged).withColumn(PART_ID, F.shiftright(F.col(ROW_ID), ROW_BITS))
+    earlier = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy(PART_ID).agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by(total, ROW_ID).alias("_last_total")
+    )
+    carries = parts.select(
+        PART_ID,
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
+        F.last("_last_total", ignorenulls=True).over(earlier).alias("_carry_total"),
+    )
+    inside = Window.partitionBy(PART_ID).orderBy(ROW_ID)
+    low_bits = F.col(ROW_ID).bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    prev = F.lag(total).over(inside)
+    first_in_part = F.row_number().over(inside) == 1
+    marked = tagged.join(F.broadcast(carries), PART_ID).select(
+        "*",
+        (F.col("_n0") + low_bits + 1).alias("_pos"),
+        F.when(first_in_part, F.col("_carry_total")).otherwise(prev).alias("_prev_total"),
+    )
+    marked = marked.withColumn(
+        "_starts",
+        F.col("_prev_total").isNull() | (F.col("_prev_total") != F.col(total)),
+    )
+    running = inside.rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn(
+        "_starts_so_far", F.sum(F.col("_starts").cast("long")).over(running)
+    ).withColumn(
+        "_last_start", F.max(F.when(F.col("_starts"), F.col("_pos"))).over(running)
+    )
+    marked = reliable_checkpoint(marked)
+    starts = marked.groupBy(PART_ID).agg(
+        F.sum(F.col("_starts").cast("long")).alias("_s"),
+        F.max(F.when(F.col("_starts"), F.col("_pos"))).alias("_max_start"),
+    )
+    offsets = starts.select(
+        PART_ID,
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
+        F.max("_max_start").over(earlier).alias("_start0"),
+    )
+    out = marked.join(F.broadcast(offsets), PART_ID).select(
+        *df.columns,
+        F.coalesce(F.col("_last_start"), F.col("_start0")).cast("bigint").alias("rank"),
+        (F.col("_s0") + F.col("_starts_so_far")).cast("bigint").alias("dense_rank"),
+    )
+    return out
 
 
 def running_share(

@@ -134,3 +134,19 @@ def test_identical_files(spark):
                    ("log_d.dat", "log_a.dat", 3, 3)]
     kept = sorted({r.source_file for r in D.without_repeated_files(df).collect()})
     assert kept == ["log_a.dat", "log_c.dat", "log_e.dat"]
+
+
+def test_shared_ranks_with_ties_across_partitions(spark):
+    rng = random.Random(5)
+    rows = [(f"p{i:05d}", rng.choice([0, 0, 0, 5, 7, 7, 100, rng.randrange(1000)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "phone string, total_flow bigint").repartition(13)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        got = {r.phone: (r.rank, r.dense_rank) for r in R.shared_ranks(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    totals = sorted({t for _, t in rows}, reverse=True)
+    dense = {t: i + 1 for i, t in enumerate(totals)}
+    larger = {t: sum(1 for _, u in rows if u > t) for t in totals}
+    assert got == {p: (larger[t] + 1, dense[t]) for p, t in rows}
