@@ -38,26 +38,49 @@ def number_rows(
 
     With ``partition_by`` the number restarts at 1 in each group; the groups
     are ordered first, so each group is a contiguous run of the global order
-    and its numbers are the global ones minus the group's first. A large
-    group is therefore spread over many tasks like any other range.
+    and its numbers are the global ones minus the group's first. The first
+    place of a group is carried across partitions like the numbering itself,
+    with no join on the group key, so a group holding most rows is spread over
+    many tasks like any other range.
     """
     keys = [F.col(c).asc() for c in partition_by] + list(order)
     tagged = df.orderBy(*keys).withColumn(ROW_ID, F.monotonically_increasing_id())
     tagged = reliable_checkpoint(tagged).withColumn(PART_ID, F.shiftright(F.col(ROW_ID), ROW_BITS))
-    counts = tagged.groupBy(PART_ID).agg(F.count(F.lit(1)).alias(_N))
     earlier = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(PART_ID, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_START))
+    aggs = [F.count(F.lit(1)).alias(_N)]
+    if partition_by:
+        aggs.append(F.max_by(F.struct(*partition_by), ROW_ID).alias("_last_group"))
+    counts = tagged.groupBy(PART_ID).agg(*aggs)
+    carried = [F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_START)]
+    if partition_by:
+        carried.append(F.last("_last_group", ignorenulls=True).over(earlier).alias("_carry_group"))
+    starts = counts.select(PART_ID, *carried)
     low_bits = F.col(ROW_ID).bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     out = tagged.join(F.broadcast(starts), PART_ID).withColumn(
         name, (F.col(_START) + low_bits + F.lit(1)).cast("bigint")
     )
-    out = out.drop(ROW_ID, PART_ID, _START)
-    if partition_by:
-        firsts = out.groupBy(*partition_by).agg(F.min(name).alias(_GROUP_START))
-        out = out.join(firsts, list(partition_by)).withColumn(
-            name, F.col(name) - F.col(_GROUP_START) + F.lit(1)
-        ).drop(_GROUP_START)
-    return out
+    if not partition_by:
+        return out.drop(ROW_ID, PART_ID, _START)
+
+    # A row opens its group when the row before it (the previous partition's
+    # last row for a partition's first) belongs to another group.
+    inside = Window.partitionBy(PART_ID).orderBy(ROW_ID)
+    group = F.struct(*partition_by)
+    prev_group = F.when(F.row_number().over(inside) == 1, F.col("_carry_group")).otherwise(
+        F.lag(group).over(inside)
+    )
+    opens = prev_group.isNull() | ~prev_group.eqNullSafe(group)
+    marked = out.withColumn("_opens", opens)
+    running = inside.rowsBetween(Window.unboundedPreceding, 0)
+    marked = reliable_checkpoint(
+        marked.withColumn("_open_at", F.max(F.when(F.col("_opens"), F.col(name))).over(running))
+    )
+    opened = marked.groupBy(PART_ID).agg(F.max(F.when(F.col("_opens"), F.col(name))).alias("_o"))
+    carry_open = opened.select(PART_ID, F.max("_o").over(earlier).alias(_GROUP_START))
+    numbered = marked.join(F.broadcast(carry_open), PART_ID).withColumn(
+        name, F.col(name) - F.coalesce(F.col("_open_at"), F.col(_GROUP_START)) + F.lit(1)
+    )
+    return numbered.drop(ROW_ID, PART_ID, _START, "_carry_group", "_opens", "_open_at", _GROUP_START)
 
 
 def by_total_desc(total: str = "total_flow", key: str = "phone", up: str | None = "up_flow"):

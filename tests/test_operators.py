@@ -150,3 +150,21 @@ def test_shared_ranks_with_ties_across_partitions(spark):
     dense = {t: i + 1 for i, t in enumerate(totals)}
     larger = {t: sum(1 for _, u in rows if u > t) for t in totals}
     assert got == {p: (larger[t] + 1, dense[t]) for p, t in rows}
+
+
+def test_grouped_numbering_with_a_huge_group_across_partitions(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice(["a", "a", "a", "a", "b", "c", "d"]), f"k{i:05d}", rng.randrange(100)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k string, v int").repartition(7)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        got = {r.k: r.pos for r in O.number_rows(
+            df, [F.col("v").desc(), F.col("k").asc()], "pos", ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = {}
+    for g in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        want.update({r[1]: i + 1 for i, r in enumerate(mine)})
+    assert got == want
