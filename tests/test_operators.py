@@ -168,3 +168,11 @@ def test_grouped_numbering_with_a_huge_group_across_partitions(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         want.update({r[1]: i + 1 for i, r in enumerate(mine)})
     assert got == want
+
+
+def test_numbering_and_ranks_of_empty_input(spark):
+    empty = spark.createDataFrame([], "phone string, total_flow bigint, g string")
+    assert O.number_rows(empty, [F.col("total_flow").desc()], "pos").collect() == []
+    assert O.number_rows(empty, [F.col("total_flow").desc()], "pos", ["g"]).collect() == []
+    assert R.shared_ranks(empty.select("phone", "total_flow")).collect() == []
+    assert R.running_share(empty.select("phone", "total_flow")).collect() == []
