@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 #: Bytes handled at a time; the working arrays are a few dozen times as large.
 BLOCK_BYTES = 1 << 20
 
+#: Bytes of text that become Python strings or token ids at a time.
+SLICE_BYTES = 1 << 22
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -46,6 +49,15 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         low = high
 
 
+def slices(batches: Iterator[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Batches of texts in smaller ones of about ``size`` bytes, so that what a
+    task holds besides a batch stays small."""
+    for column in batches:
+        lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        for low, high in blocks(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), size):
+            yield column.slice(low, high - low)
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of each maximal run of true bytes within a row."""
     filled = offsets[:-1][np.diff(offsets) > 0]

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.arrays import RangeHash, blocks, runs, utf8
+from flowtally.llm.arrays import RangeHash, blocks, runs, slices, utf8
 from flowtally.llm.crf import Crf, Features
 
 #: The label of a text without letters.
@@ -166,7 +166,7 @@ def language(text: str | Column, model: LanguageModel | None) -> Column:
     @F.arrow_udf("lang string, score double")
     def labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashing, names = RangeHash(), np.array(model.languages, object)
-        for column in batches:
+        for column in slices(batches):
             shares = model.shares(column, hashing)
             columns = [pa.array(names[shares.argmax(axis=1)], pa.string()), pa.array(shares.max(axis=1).clip(0, 1))]
             yield pa.StructArray.from_arrays(columns, ["lang", "score"])

@@ -2,7 +2,7 @@
 a rule, and the rule's own pattern decides.
 
 Each rule is a regular expression. From its syntax tree comes a Boolean query
-over trigrams: what any match must contain. Each Arrow batch of texts is a
+over trigrams: what any match must contain. Each small batch of texts is a
 shard with a small inverted index from the trigrams in use to the rows that
 hold them; a rule's query joins those row sets with "and" and "or", and only
 the remaining rows are searched with the pattern. A rule without a mandatory
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowtally.llm.arrays import LOWER, blocks, utf8
+from flowtally.llm.arrays import LOWER, blocks, slices, utf8
 
 
 @dataclass(frozen=True)
@@ -196,7 +196,7 @@ def _search(rules: tuple[Rule, ...]):
 
     def search(batches: Iterator[pa.Array]) -> Iterator[tuple[list, list]]:
         shard = _Shard(queries)
-        for column in batches:
+        for column in slices(batches):
             postings, texts = shard.postings(column), column.to_pylist()
             found: list[list] = [[] for _ in texts]
             for k, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):

@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.llm.arrays import slices
+
 #: Splits a text into the parts that are merged separately.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,6 +36,9 @@ _SAFE_CUT = regex.compile(
     r"(?<=[^\s\p{C}])(?=[ \n])|(?<=[a-zA-Z一-鿿])(?=[0-9.,;:!?、。，])"
 )
 
+#: Texts that are decoded at a time.
+_DECODED = 512
+
 #: The largest rank file that is sent to the tasks.
 MOST_RANK_BYTES = 64_000_000
 
@@ -76,7 +81,7 @@ def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks, pattern)
-        for column in batches:
+        for column in slices(batches):
             values, ends = [], [0]
             for text in column:
                 own = [encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces(text.as_py() or "")]
@@ -98,7 +103,7 @@ def decode(ids: str | Column, ranks: dict[bytes, int]) -> Column:
         for token, rank in ranks.items():
             tokens[rank] = token
         table = pa.array(tokens, pa.large_binary())
-        for column in batches:
+        for column in (c.slice(k, _DECODED) for c in batches for k in range(0, len(c), _DECODED)):
             data = table.take(column.flatten())
             if not len(data):
                 yield pa.array([b""] * len(column), pa.binary())
