@@ -171,4 +171,5 @@ def language(text: str | Column, model: LanguageModel | None) -> Column:
             columns = [pa.array(names[shares.argmax(axis=1)], pa.string()), pa.array(shares.max(axis=1).clip(0, 1))]
             yield pa.StructArray.from_arrays(columns, ["lang", "score"])
 
-    return F.when(text.rlike(r"\p{L}"), labels(text)).otherwise(unknown)
+    # Not marked as repeatable, or a filter on the result would label each text twice.
+    return F.when(text.rlike(r"\p{L}"), labels.asNondeterministic()(text)).otherwise(unknown)

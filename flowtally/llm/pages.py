@@ -31,6 +31,7 @@ CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd")
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*+>""", re.S
 )
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<]*\Z")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[A-Za-z]+")
 
@@ -98,7 +99,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
                 stack.pop()
             names = " ".join(_NAMES.findall(tag[3])) if tag[3] else ""
             stack.append((name, " ".join(_WORDS.findall(names)).lower()))
-    add(html[at:])
+    add(_UNFINISHED.sub("", html[at:]))
     close()
     return blocks
 

@@ -249,7 +249,6 @@ def _sort_suffixes(length: int):
     return sort
 
 
-@F.arrow_udf("kept binary, removed long, spans long")
 def _without(data: pa.Array, one: pa.Array, two: pa.Array) -> pa.Array:
     kept, removed, spans = [], [], []
     for text, *answers in zip(data.to_pylist(), one.to_pylist(), two.to_pylist()):
@@ -297,5 +296,10 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", len
         .applyInArrow(_sort_suffixes(length), _ANSWER)
     )
     full = told.join(looked.groupBy("key").agg(answer.alias("closer")), "key", "left")
-    out = full.select("doc", F.octet_length("data").cast("long").alias("bytes"), _without("data", "answers", "closer").alias("out"))
+    cut = F.arrow_udf(_without, "kept binary, removed long, spans long")
+    out = full.select(
+        "doc",
+        F.octet_length("data").cast("long").alias("bytes"),
+        cut("data", "answers", "closer").alias("out"),
+    )
     return out.select(F.col("doc").alias(doc), "bytes", "out.removed", "out.spans", "out.kept")
