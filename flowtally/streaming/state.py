@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from flowtally.storage import is_complete, path_exists, set_aside, subfolders
 
 
+#: Spark's file streams pass over files whose time is this far behind the newest
+#: one; by default a week. Late deliveries must count whenever they come.
+MAX_FILE_AGE = "36500d"
+
+
 def _change_writer(spark: SparkSession, folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/batch_id={batch_id}"
