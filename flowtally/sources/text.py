@@ -11,7 +11,8 @@ folders) are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 # Largest read task when packing small files, as the jobs configure it.
 PACKED_SPLIT_BYTES = 256 * 1024 * 1024
 
+# What opening a file counts as when tasks are filled.
+PACKED_OPEN_COST = 64 * 1024
+
 Paths = str | Sequence[str]
 
 
@@ -55,19 +59,32 @@ def scan_text_lines(spark: SparkSession, paths: Paths, recursive: bool = True) -
     return _reader(spark, recursive).text(_paths(paths))
 
 
-def configure_packing(spark: SparkSession, max_split_bytes: int = PACKED_SPLIT_BYTES) -> None:
-    """Pack many small files into read tasks of at most ``max_split_bytes``.
-
-    Spark's file source already groups small files into one task up to
-    ``spark.sql.files.maxPartitionBytes`` (adding ``openCostInBytes`` per
-    file). This only lowers that limit when the session allows larger tasks,
-    and it is read when the query is planned, so it must stay set until the
-    action runs.
-    """
-    current = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    current_bytes = _as_bytes(current)
-    if current_bytes is None or current_bytes > max_split_bytes:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
+def _packing(spark: SparkSession, max_split_bytes: int) -> dict[str, str]:
+    """Settings under which files fill read tasks up to ``max_split_bytes``,
+    however many cores there are. A smaller limit of the session stays."""
+    own = _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    packing = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": str(PACKED_OPEN_COST),
+    }
+    if own is None or own > max_split_bytes:
+        packing["spark.sql.files.maxPartitionBytes"] = str(max_split_bytes)
+    return packing
+
+
+@contextmanager
+def packed_reads(spark: SparkSession, max_split_bytes: int = PACKED_SPLIT_BYTES) -> Iterator[None]:
+    """Packs small files for the actions inside the block, then restores the
+    session's settings. Spark plans a read when its action runs."""
+    packing = _packing(spark, max_split_bytes)
+    before = {k: spark.conf.get(k, None) for k in packing}
+    for k, v in packing.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def _as_bytes(text: str) -> int | None:
@@ -86,10 +103,12 @@ def scan_small_files(
 ) -> DataFrame:
     """Lines of many small files, packed into few read tasks.
 
-    The rows are exactly those of :func:`scan_text_lines`; packing changes
-    only how the work is split.
+    The rows are exactly those of :func:`scan_text_lines`. As the result is read
+    later, the session keeps the settings for packing; jobs that run their action
+    at once use :func:`packed_reads` instead.
     """
-    configure_packing(spark, max_split_bytes)
+    for k, v in _packing(spark, max_split_bytes).items():
+        spark.conf.set(k, v)
     return scan_text_lines(spark, paths)
 
 
