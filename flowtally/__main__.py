@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, help_text in [
         ("summarize-and-rank", "total traffic per phone into OUT, ranking into OUT_sorted"),
         ("resume", "finish an interrupted summarize-and-rank run"),
-        ("rank-summary", "rank every run folder below IN into OUT/<run>_sort"),
+        ("rank-summary", "rank the summary folder IN into OUT_sort"),
         ("summarize-compressed", "summary of plain and compressed logs into OUT"),
     ]:
         c = sub.add_parser(name, help=help_text)

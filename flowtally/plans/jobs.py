@@ -15,26 +15,15 @@ found by a resumed run is moved aside, never deleted.
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions import buckets as B
 from flowtally.operators import measures as M
-from flowtally.operators.ordering import by_total_desc
 from flowtally.operators import records as REC
 from flowtally.sinks import text as W
 from flowtally.sources import text as S
-from flowtally.storage import (
-    SUCCESS_MARKER,
-    fs_path,
-    is_complete,
-    path_exists,
-    set_aside,
-    subfolders,
-)
+from flowtally.storage import is_complete, path_exists, set_aside
 
 SUMMARY_SUFFIX_SORTED = "_sorted"
 RANKING_SUFFIX_SORT = "_sort"
@@ -65,11 +54,12 @@ def summary_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_summary(spark: SparkSession, src, out: str, bucketed: bool) -> None:
-    summary = log_summary(S.scan_small_files(spark, src))
-    if bucketed:
-        W.write_bucketed(summary.withColumn("bucket", B.prefix_bucket(F.col("phone"))), out)
-    else:
-        W.write_tsv(summary, out)
+    with S.packed_reads(spark):
+        summary = log_summary(S.scan_text_lines(spark, src))
+        if bucketed:
+            W.write_bucketed(summary.withColumn("bucket", B.prefix_bucket(F.col("phone"))), out)
+        else:
+            W.write_tsv(summary, out)
 
 
 def summarize_and_rank(
@@ -126,46 +116,18 @@ def summarize_compressed_logs(spark: SparkSession, src, out: str) -> DataFrame:
     return W.parse_summary_text(spark.read.text(out))
 
 
-def _run_folders(spark: SparkSession, src: str) -> list[str]:
-    names = [
-        n for n in subfolders(spark, src)
-        if not n.endswith((RANKING_SUFFIX_SORT, SUMMARY_SUFFIX_SORTED))
-    ]
-    return names
-
-
-def rank_summary(spark: SparkSession, src: str, out: str) -> list[str]:
-    """Rank every earlier run folder below ``src`` on its own, without re-aggregating.
+def rank_summary(spark: SparkSession, src: str, out: str) -> str:
+    """Rank the lines of one summary folder, without re-aggregating.
 
-    Each run folder ``NAME`` gets its ranking in ``out/NAME_sort``. Only part
-    files are read; every line must parse (phone, up, down), stored totals are
-    ignored and repeated phones stay separate rows. All rankings are written
-    by one job into a new staging folder and then moved to their places.
-    Returns the ranking folders.
+    The folder may have any name and layout (a bucketed summary, say); only part
+    files are read. Every line must parse (phone, up, down), stored totals are
+    ignored and repeated phones stay separate rows. The ranking is written to
+    ``OUT_sort``, which must not exist; an empty summary gives an empty ranking.
+    Returns the ranking folder.
     """
     src, out = _require(src, out)
-    src = src.rstrip("/")
-    names = _run_folders(spark, src)
-    targets = {n: f"{out}/{n}{RANKING_SUFFIX_SORT}" for n in names}
-    _refuse_existing(spark, *targets.values())
-    if not names:
-        return []
-    lines = S.scan_job_output(spark, [f"{src}/{n}" for n in names], root=src)
-    recs = M.add_total(REC.parse_traffic_summary(lines, keep=["output_dir"]))
-    staging = f"{out}/_ranking-{uuid.uuid4().hex}"
-    ordered = W.ordered_for_write(recs, [F.col("output_dir").asc(), *by_total_desc()])
-    ordered.select("output_dir", W.summary_line().alias("value")).write.mode(
-        "errorifexists"
-    ).option("maxRecordsPerFile", W.MAX_LINES_PER_FILE).partitionBy("output_dir").text(staging)
-    fs, _ = fs_path(spark, staging)
-    for status in fs.listStatus(fs_path(spark, staging)[1]):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("output_dir="):
-            run = unquote(name[len("output_dir="):])
-            _, target = fs_path(spark, targets[run])
-            if not fs.rename(status.getPath(), target):
-                raise OSError(f"could not move ranking of {run} into place")
-            fs.create(fs_path(spark, f"{targets[run]}/{SUCCESS_MARKER}")[1]).close()
-    # Only the staging folder made above is removed, now empty but for markers.
-    fs.delete(fs_path(spark, staging)[1], True)
-    return list(targets.values())
+    ranking = out + RANKING_SUFFIX_SORT
+    _refuse_existing(spark, ranking)
+    lines = S.scan_job_output(spark, src)
+    W.write_ranking(M.add_total(REC.parse_traffic_summary(lines, keep=[])), ranking)
+    return ranking

@@ -76,7 +76,21 @@ def test_small_files_are_packed(spark, scratch):
         write(scratch, f"f{i:03d}.dat", f"line {i}\n".encode())
     df = S.scan_small_files(spark, scratch)
     assert df.count() == 200
-    assert df.rdd.getNumPartitions() < 200
+    assert df.rdd.getNumPartitions() == 1
+
+
+def test_jobs_pack_reads_whatever_the_cores(spark, scratch):
+    for i in range(2):
+        write(scratch, f"f{i}.dat", b"line")
+    names = ["spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"]
+    spark.conf.set(names[0], "1000")
+    try:
+        with S.packed_reads(spark):
+            assert S.scan_text_lines(spark, scratch).rdd.getNumPartitions() == 1
+        assert spark.conf.get(names[0]) == "1000"
+    finally:
+        for name in names:
+            spark.conf.unset(name)
 
 
 def test_job_output_reads_part_files_only(spark, scratch):
@@ -186,18 +200,31 @@ def test_resume_reuses_complete_summary_and_rebuilds_partial(spark, scratch):
     assert any(n.startswith("out2.incomplete-") for n in os.listdir(scratch))
 
 
-def test_rank_summary_per_folder(spark, scratch):
+def test_rank_summary(spark, scratch):
     root = os.path.join(scratch, "out")
-    write(root, "run_1/part-r-00000", b"A\t1\t2\t999\nB\t4\t0\nA\t5\t5\n")
-    write(root, "run_1/_SUCCESS", b"")
-    write(root, "run_2/part-r-00000", b"C\t+1\t1\n")
-    targets = jobs.rank_summary(spark, root, root)
-    assert sorted(os.path.basename(t) for t in targets) == ["run_1_sort", "run_2_sort"]
-    lines = [r.value for r in W.read_ordered_lines(spark, os.path.join(root, "run_1_sort"))
-             .orderBy("position").collect()]
-    assert lines == ["A\t5\t5\t10", "B\t4\t0\t4", "A\t1\t2\t3"]
+    write(root, "run_1_sorted/part-r-00000", b"A\t1\t2\t999\nB\t4\t0\nA\t5\t5\n")
+    write(root, "run_1_sorted/_SUCCESS", b"")
+    write(root, "run_2/bucket=0/part-r-00000", b"C\t+1\t1\n")
+    write(root, "run_2/bucket=3/part-r-00000", b"D\t2\t1\n")
+    write(root, "empty/_SUCCESS", b"")
+
+    def ranked(name):
+        ranking = jobs.rank_summary(spark, f"{root}/{name}", f"{root}/{name}/")
+        assert ranking == f"{root}/{name}_sort"
+        return [r.value for r in W.read_ordered_lines(spark, ranking).orderBy("position").collect()]
+
+    assert ranked("run_1_sorted") == ["A\t5\t5\t10", "B\t4\t0\t4", "A\t1\t2\t3"]
+    assert ranked("run_2") == ["D\t2\t1\t3", "C\t1\t1\t2"]
+    assert ranked("empty") == []
     with pytest.raises(FileExistsError):
-        jobs.rank_summary(spark, root, root)
+        ranked("run_2")
+
+
+def test_many_lone_cr_lines(spark, scratch):
+    write(scratch, "f.dat", b"ab\r" * 200_000 + b"end")
+    lines = P.scan_line_positions(spark, scratch)
+    got = lines.agg({"offset": "max", "value": "count"}).first()
+    assert tuple(got) in {(600_000, 200_001), (200_001, 600_000)}
 
 
 def _brute_positions(data: bytes):
