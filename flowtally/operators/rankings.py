@@ -19,7 +19,6 @@ from flowtally.operators.ordering import (
     ROW_ID,
     ROW_BITS,
     by_total_desc,
-    number_rows,
 )
 from flowtally.storage import reliable_checkpoint
 
@@ -160,11 +159,26 @@ def nearest_rank_percentiles(
     ``quantiles`` are decimal strings so that ``q * N`` is computed exactly.
     No rows when ``df`` is empty.
     """
-    spark = df.sparkSession
-    numbered = number_rows(df.select(total), [F.col(total).asc()], "_k")
-    n = numbered.agg(F.count(F.lit(1)).alias("_n")).scalar()
-    qs = spark.createDataFrame([(Decimal(q),) for q in quantiles], "q decimal(10,4)")
-    wanted = qs.where(n > 0).withColumn(
-        "_k", F.greatest(F.ceil(F.col("q") * n), F.lit(1)).cast("bigint")
+    # One row per distinct total, so a total that most rows share is one row too.
+    counts = df.groupBy(total).agg(F.count(F.lit(1)).alias("_c"))
+    tagged = counts.orderBy(total).withColumn(PART_ID, F.spark_partition_id())
+    tagged = reliable_checkpoint(tagged)
+    parts = tagged.groupBy(PART_ID).agg(F.sum("_c").alias("_s"))
+    earlier = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        PART_ID,
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_s").over(Window.partitionBy()).alias("_n"),
+    )
+    within = Window.partitionBy(PART_ID).orderBy(total).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = tagged.join(F.broadcast(starts), PART_ID).withColumn(
+        "_last", F.col("_before") + F.sum("_c").over(within)
+    )
+    wanted = F.array(*[F.lit(Decimal(q)).cast("decimal(10,4)") for q in quantiles])
+    here = F.filter(
+        wanted,
+        lambda q: F.greatest(F.ceil(q * F.col("_n")), F.lit(1)).between(
+            F.col("_last") - F.col("_c") + 1, F.col("_last")
+        ),
     )
-    return wanted.join(numbered, "_k").select(F.col("q").cast("double").alias("q"), F.col(total))
+    return ranked.select(F.explode(here).alias("q"), F.col(total)).withColumn("q", F.col("q").cast("double"))

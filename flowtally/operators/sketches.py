@@ -1,52 +1,12 @@
-"""Bounded-memory summaries: frequent items.
-
-Spark has sketches for distinct counts (``approx_count_distinct``) and
-quantiles (``percentile_approx``) but none for frequent items with an error
-bound, so :func:`frequent_items` runs a Misra-Gries summary inside each task
-and merges the per-task summaries with an ordinary aggregation.
-
-Misra-Gries with ``k`` counters undercounts an item by at most n/(k+1), where
-n is the number of items the summary has seen; summing per-task summaries
-keeps the bound for the whole input (the sum of the per-task bounds).
-"""
+"""Bounded-memory summaries: frequent items."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.shipping import ship_by_value
-from flowtally.storage import reliable_checkpoint
-
-ship_by_value(__name__)
-
-
-def _misra_gries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            items = batch[key]
-            seen += len(items)
-            counts = items.value_counts(sort=False, dropna=False)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and drop
-                # those that reach zero: at most k survive.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame(
-            {key: counters.index.astype(object), "_count": counters.values, "_seen": 0}
-        )
-        total = pd.DataFrame({key: [None], "_count": [0], "_seen": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
 
 def frequent_items(
     df: DataFrame, key: str, min_share: float, error: float, count: str = "records"
@@ -55,23 +15,19 @@ def frequent_items(
 
     Every item with count >= ``min_share`` * n is returned; no item with count
     below (``min_share`` - ``error``) * n is; and ``count`` estimates an item's
-    count with absolute error at most ``error`` * n. Memory per task is
-    bounded by the number of counters, about 2/``error``.
+    count with absolute error at most ``error`` * n. Nulls don't count as items.
+
+    Spark's frequent-items sketch is merged across tasks. It errs by at most 3.5 n
+    divided by the items it tracks, which is set to an eighth of ``error``.
     """
-    k = int(2.0 / error) + 1  # per-task undercount <= n/(k+1) < error * n / 2
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        _misra_gries(key, k), f"{key} string, _count long, _seen long"
-    )
-    # The merged summaries hold at most k+1 rows per input partition; keeping
-    # them lets the total and the filter read them without a second pass.
-    merged = reliable_checkpoint(
-        summaries.groupBy(key).agg(F.sum("_count").alias(count), F.sum("_seen").alias("_seen"))
+    tracked = 1 << math.ceil(math.log2(28 / error))
+    most = math.ceil(1 / (min_share - error)) + 1
+    items = df.select(F.col(key).cast("string").alias("item"))
+    sketch = items.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"),
     )
-    n = merged.agg(F.sum("_seen")).scalar()
-    # An item's estimate is at most error/2 * n below its count, so the
-    # threshold halfway keeps every item at min_share and none below
-    # min_share - error.
-    threshold = (F.lit(min_share) - F.lit(error) / 2) * n
-    return merged.where(F.col(key).isNotNull() & (F.col(count) >= threshold)).select(
-        key, F.col(count).cast("bigint").alias(count)
+    found = sketch.select("n", F.inline("top").alias("item", "count")).where("item is not null")
+    return found.where(F.col("count") >= (min_share - error / 2) * F.col("n")).select(
+        F.col("item").alias(key), F.col("count").cast("bigint").alias(count)
     )

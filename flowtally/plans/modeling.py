@@ -12,7 +12,6 @@ from flowtally.plans.traffic import phone_summary, flow_lines
 from flowtally.storage import reliable_checkpoint
 
 SEGMENTS = 4
-HISTORY_DAYS = 7
 
 
 def _signed_log(c: Column) -> Column:
@@ -49,7 +48,7 @@ def subscriber_usage_segments(spark: SparkSession, tables: str, k: int = SEGMENT
             "segment int, centre_up double, centre_down double"
         )
     model = KMeans(
-        k=min(k, n), seed=42, maxIter=50, tol=1e-4, featuresCol="_features", predictionCol="_c"
+        k=min(k, n), seed=42, maxIter=10_000, tol=1e-4, featuresCol="_features", predictionCol="_c"
     ).fit(points)
     # k centres: a k-row table, renumbered by centre size.
     centres = [
@@ -73,44 +72,44 @@ def _unscale(v: float) -> float:
     return math.copysign(math.expm1(abs(v)), v)
 
 
-def bucket_traffic_forecast(
-    spark: SparkSession, tables: str, history_days: int = HISTORY_DAYS
-) -> DataFrame:
+def bucket_traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast each bucket's traffic for every hour of the day after the data.
 
     The pattern learned is the bucket's hour-of-day profile: for each hour of
-    the day, the average traffic in that hour over the last ``history_days``
-    days up to the latest record day (hours without traffic count as zero),
-    with the lowest and highest day as a range. Records without a readable
-    time are left out.
+    the day, the average traffic in that hour over all days on which log files
+    were cut (hours without traffic count as zero), with the lowest and highest
+    day as a range. Records without a readable time, or stamped later than their
+    file, are left out, and so are stray records of days without files.
     """
-    lines = REC.kept_log_fields(flow_lines(spark, tables))
+    log = flow_lines(spark, tables)
+    cut = X.name_timestamp(F.col("source_file"), "log_")
+    days = reliable_checkpoint(
+        log.select("source_file").distinct().select(F.to_date(cut).alias("day")).where("day is not null").distinct()
+    )
+    lines = REC.kept_log_fields(log)
     f = F.col(REC.FIELDS)
     ms = X.record_millis(f)
     recs = lines.select(
         ms.alias("ms"),
         B.prefix_bucket(REC.log_phone()).alias("bucket"),
         X.checked_add(REC.log_up(), REC.log_down()).alias("flow"),
-    ).where(F.col("ms").isNotNull())
+        cut.alias("cut"),
+    ).where(F.timestamp_millis("ms") <= F.col("cut"))
     hour_of_day = F.floor(F.pmod(F.col("ms"), F.lit(X.MILLIS_PER_DAY)) / F.lit(X.MILLIS_PER_HOUR))
     hourly = recs.groupBy(
         "bucket",
         X.millis_to_day(F.col("ms")).alias("day"),
         hour_of_day.cast("int").alias("hour_of_day"),
     ).agg(X.checked_sum("flow").alias("flow"))
-    # A few rows per bucket, day and hour: kept, so the log is read once
-    # although the latest day and the profile both read it.
-    hourly = reliable_checkpoint(hourly)
-    last_day = hourly.agg(F.max("day")).scalar()
-    window = hourly.where(F.col("day") > F.date_sub(last_day, history_days))
+    last_day = days.agg(F.max("day")).scalar()
     n_buckets = len(B.DEFAULT_BUCKET_RANGES) + 1
     grid = (
         spark.range(n_buckets)
         .select(F.col("id").cast("int").alias("bucket"))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("day", F.explode(F.sequence(F.date_sub(last_day, history_days - 1), last_day)))
+        .join(days)
     )
-    filled = grid.join(window, ["bucket", "day", "hour_of_day"], "left").select(
+    filled = grid.join(hourly, ["bucket", "day", "hour_of_day"], "left").select(
         "bucket", "day", "hour_of_day", F.coalesce("flow", F.lit(0)).alias("flow")
     )
     profile = filled.groupBy("bucket", "hour_of_day").agg(
