@@ -219,8 +219,9 @@ def one_of_each_group(
     radius: int = RADIUS,
 ) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the
-    smallest id; of rows that share this id, any one. Columns stay as they are."""
+    smallest id. Rows with the same id and text are one document; those without an
+    id all stay. Columns stay as they are."""
     groups = near_duplicates(docs, doc, text, shingle_words, radius)
-    kept = groups.where(F.col(doc).eqNullSafe(F.col("component_id"))).select(F.col(doc).alias("_kept"))
-    found = docs.join(kept, docs[doc].eqNullSafe(kept["_kept"]), "left_semi")
-    return found.dropDuplicates([doc])
+    kept = groups.where(F.col(doc) == F.col("component_id")).select(doc)
+    found = docs.join(kept, doc, "left_semi").dropDuplicates([doc, text])
+    return found.union(docs.where(F.col(doc).isNull()))

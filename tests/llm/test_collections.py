@@ -98,7 +98,9 @@ def test_near_duplicates(spark, documents):
     assert groups[1] == groups[2] == 0 and groups[4] == 3 and groups[6] == groups[None] == 5
     kept = simhash.one_of_each_group(table(spark, documents))
     assert kept.columns == ["doc_id", "text", "key"]
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
+    ids = [r.doc_id for r in kept.collect()]
+    assert ids.count(None) == 1
+    assert sorted(i for i in ids if i is not None) == sorted(set(groups.values()))
 
 
 def test_neighbours_against_brute_force(spark):
