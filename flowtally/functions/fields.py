@@ -131,6 +131,15 @@ def millis_to_day(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
+def simple_lower(text: Column) -> Column:
+    """``text`` in lower case, each character on its own: always one for one, and
+    whatever stands around it (unlike a final sigma, say)."""
+    each = F.transform(
+        F.split(text, ""), lambda c: F.when(c == "\u0130", "i").otherwise(F.lower(c))
+    )
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.array_join(each, "")).otherwise(F.lower(text))
+
+
 def name_timestamp(name: Column, marker: str) -> Column:
     """UTC time written as yyyyMMddHHmmss right after ``marker`` in a file name.
 

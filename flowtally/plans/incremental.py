@@ -25,7 +25,10 @@ from flowtally.functions import fields as X
 from flowtally.operators import measures as M
 from flowtally.operators import records as REC
 from flowtally.sinks import commits as C
-from flowtally.storage import path_exists, reliable_checkpoint
+from flowtally.storage import path_exists, reliable_checkpoint, set_aside, subfolders
+
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 DAY_COMMITS = "day date, run string, committed_at timestamp"
 DAILY_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint, day date, run string"
@@ -76,9 +79,20 @@ def build_daily_totals(
     totals.withColumn("run", F.lit(run)).write.mode("append").partitionBy("day", "run").parquet(table)
     at = C.now()
     C.append_commits(spark, table, [(d, run, at) for d in todo], DAY_COMMITS)
+    for d in todo:
+        _hide_older_runs(spark, f"{table}/day={NULL_PARTITION if d is None else d}", f"run={run}")
     return todo
 
 
+def _hide_older_runs(spark: SparkSession, folder: str, live: str) -> None:
+    """Renames a day's replaced runs, so that an ordinary read of the table counts
+    the day once."""
+    if path_exists(spark, folder):
+        for name in subfolders(spark, folder):
+            if name != live:
+                set_aside(spark, f"{folder}/{name}", "replaced", hidden=True)
+
+
 def current_daily_totals(spark: SparkSession, table: str) -> DataFrame:
     """Per day, the rows of its latest committed run."""
     table = table.rstrip("/")

@@ -347,7 +347,7 @@ def status_breakdown(spark: SparkSession, tables: str) -> DataFrame:
 def host_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Traffic per visited host, letter case folded; empty host is null."""
     df = _full_lines(spark, tables)
-    host = F.lower(X.field(F.col(REC.FIELDS), 4))
+    host = X.simple_lower(X.field(F.col(REC.FIELDS), 4))
     df = df.withColumn("host", F.when(host != "", host))
     return df.groupBy("host").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("phone").alias("phones"), *_sums()

@@ -2,8 +2,8 @@
 
 Intermediate results that must survive the loss of an executor are written
 with a reliable ``checkpoint()`` into the folder the cluster names in
-``spark.checkpoint.dir``. When a session has no such folder (a local test
-session, say), one is set under the session's warehouse folder.
+``spark.checkpoint.dir``. A local session without such a folder gets one under its
+warehouse folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_flowtally_checkpoints"
     return root.rstrip("/")
@@ -91,7 +93,8 @@ def set_aside(spark: SparkSession, folder: str, reason: str, hidden: bool = Fals
     tag = uuid.uuid4().hex[:12]
     if hidden:
         parent, name = folder.rsplit("/", 1)
-        target = f"{parent}/_{reason}-{tag}-{name}"
+        # Readers take a name with "=" for a partition, hidden or not.
+        target = f"{parent}/_{reason}-{tag}-{name.replace('=', '-')}"
     else:
         target = f"{folder}.{reason}-{tag}"
     _, t = fs_path(spark, target)

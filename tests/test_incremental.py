@@ -50,6 +50,14 @@ def test_days_in_any_order_recomputed_and_resumed(spark, scratch):
     assert current(spark, other) == EXPECTED
 
 
+def test_ordinary_reads_count_a_recomputed_day_once(spark, scratch):
+    lines, table = log_lines(spark, LINES), os.path.join(scratch, "daily")
+    INC.build_daily_totals(spark, lines, table)
+    INC.build_daily_totals(spark, lines, table, [dt.date(2026, 3, 3), None])
+    plain = spark.read.parquet(table).select("day", "phone", "up_flow", "down_flow", "total_flow")
+    assert sorted((tuple(r) for r in plain.collect()), key=repr) == EXPECTED == current(spark, table)
+
+
 def test_recomputing_a_day_replaces_only_that_day(spark, scratch):
     table = os.path.join(scratch, "daily")
     INC.build_daily_totals(spark, log_lines(spark, LINES), table)

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from flowtally.functions import fields as X
 from flowtally.operators import duplicates as D
 from flowtally.operators import ordering as O
 from flowtally.operators import rankings as R
@@ -176,3 +177,9 @@ def test_numbering_and_ranks_of_empty_input(spark):
     assert O.number_rows(empty, [F.col("total_flow").desc()], "pos", ["g"]).collect() == []
     assert R.shared_ranks(empty.select("phone", "total_flow")).collect() == []
     assert R.running_share(empty.select("phone", "total_flow")).collect() == []
+
+
+def test_simple_lower_folds_each_character(spark):
+    df = spark.createDataFrame([("WWW.Ab",), ("ΑΣ",), ("ασ",), ("İX",), ("😀É",), ("",), (None,)], "h string")
+    got = [r.h for r in df.select(X.simple_lower(F.col("h")).alias("h")).collect()]
+    assert got == ["www.ab", "ασ", "ασ", "ix", "😀é", "", None]
