@@ -181,6 +181,19 @@ def fingerprint_links(
     return ordered.mapInArrow(_shard_links(radius), "a long, b long")
 
 
+def _least_of_groups(prints: DataFrame, value: str, radius: int) -> DataFrame:
+    """``fingerprint`` and ``least``, the smallest ``value`` in its group."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(value).alias("first"))
+    links = fingerprint_links(firsts, "fingerprint", radius)
+    roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    linked = firsts.join(roots, "fingerprint")
+    groups = linked.groupBy("root").agg(F.min("first").alias("least"))
+    least = linked.join(groups, "root").select("fingerprint", "least")
+    return reliable_checkpoint(
+        firsts.join(least, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("least"))
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     doc: str = "doc_id",
@@ -197,17 +210,8 @@ def near_duplicates(
     prints = reliable_checkpoint(
         docs.select(F.col(doc).alias("doc"), simhash(text, shingle_words).alias("fingerprint"))
     )
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"))
-    links = fingerprint_links(firsts, "fingerprint", radius)
-    roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
-    linked = firsts.join(roots, "fingerprint")
-    groups = linked.groupBy("root").agg(F.min("first").alias("least"))
-    least = linked.join(groups, "root").select("fingerprint", "least")
-    classes = firsts.join(least, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("component_id")
-    )
-    return prints.join(reliable_checkpoint(classes), "fingerprint").select(
-        F.col("doc").alias(doc), "fingerprint", "component_id"
+    return prints.join(_least_of_groups(prints, "doc", radius), "fingerprint").select(
+        F.col("doc").alias(doc), "fingerprint", F.col("least").alias("component_id")
     )
 
 
@@ -219,9 +223,14 @@ def one_of_each_group(
     radius: int = RADIUS,
 ) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the
-    smallest id. Rows with the same id and text are one document; those without an
-    id all stay. Columns stay as they are."""
-    groups = near_duplicates(docs, doc, text, shingle_words, radius)
-    kept = groups.where(F.col(doc) == F.col("component_id")).select(doc)
-    found = docs.join(kept, doc, "left_semi").dropDuplicates([doc, text])
-    return found.union(docs.where(F.col(doc).isNull()))
+    smallest id. Columns stay as they are.
+
+    Documents without an id come last, so one of them stays only if its group has no
+    other. Of different texts under the smallest id, one stays.
+    """
+    mark = F.xxhash64(text)
+    place = F.struct(F.col(doc).isNull().alias("unnamed"), F.col(doc).alias("doc"), mark.alias("mark"))
+    prints = reliable_checkpoint(docs.select(place.alias("place"), simhash(text, shingle_words).alias("fingerprint")))
+    kept = _least_of_groups(prints, "place", radius).select("least.doc", "least.mark").distinct()
+    same = docs[doc].eqNullSafe(kept["doc"]) & (F.xxhash64(docs[text]) == kept["mark"])
+    return docs.join(kept, same, "left_semi").dropDuplicates([doc, text])

@@ -98,9 +98,15 @@ def test_near_duplicates(spark, documents):
     assert groups[1] == groups[2] == 0 and groups[4] == 3 and groups[6] == groups[None] == 5
     kept = simhash.one_of_each_group(table(spark, documents))
     assert kept.columns == ["doc_id", "text", "key"]
-    ids = [r.doc_id for r in kept.collect()]
-    assert ids.count(None) == 1
-    assert sorted(i for i in ids if i is not None) == sorted(set(groups.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark, documents):
+    base, other, third = documents[5][1], documents[10][1] + " x y z", documents[12][1] + " p q r"
+    rows = [(1, base), (2, base), (2, other), (2, other), (None, base), (None, third), (None, third)]
+    kept = simhash.one_of_each_group(table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, base), (2, other), (0, third)])
+    assert simhash.one_of_each_group(table(spark, rows).where("false")).count() == 0
 
 
 def test_neighbours_against_brute_force(spark):
