@@ -36,6 +36,9 @@ _SAFE_CUT = regex.compile(
     r"(?<=[^\s\p{C}])(?=[ \n])|(?<=[a-zA-Z一-鿿])(?=[0-9.,;:!?、。，])"
 )
 
+#: White space that the library's search would hold too many places for.
+_LONG_BLANK = regex.compile(r"\p{White_Space}{10000,}+")
+
 #: Texts that are decoded at a time.
 _DECODED = 512
 
@@ -68,10 +71,29 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def _encoding(ranks: dict[bytes, int], pattern: str):
+def _encoder(ranks: dict[bytes, int], pattern: str):
+    """A function from a text to arrays of its ids."""
     import tiktoken
 
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    def encoding(pattern: str):
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    split, whole = encoding(pattern), encoding(r"[\s\S]+")
+
+    def encoded(text: str) -> Iterator[np.ndarray]:
+        start = 0
+        for blank in _LONG_BLANK.finditer(text):
+            # A run of white space is one part, but for its last character if
+            # something visible follows.
+            end = blank.end() - (blank.end() < len(text))
+            for part in pieces(text[start : blank.start()]):
+                yield split.encode_to_numpy(part, disallowed_special=())
+            yield whole.encode_to_numpy(text[blank.start() : end], disallowed_special=())
+            start = end
+        for part in pieces(text[start:]):
+            yield split.encode_to_numpy(part, disallowed_special=())
+
+    return encoded
 
 
 def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -80,11 +102,11 @@ def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = _encoding(ranks, pattern)
+        encoded = _encoder(ranks, pattern)
         for column in slices(batches):
             values, ends = [], [0]
             for text in column:
-                own = [encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces(text.as_py() or "")]
+                own = list(encoded(text.as_py() or ""))
                 values += own
                 ends.append(ends[-1] + sum(map(len, own)))
             flat = np.concatenate(values).astype(np.int32) if values else np.zeros(0, np.int32)
