@@ -2,26 +2,57 @@
 
 Each file gets a fingerprint made of its line count and two independent
 64-bit hash sums over ``(line_no, value)``. The sums are order-free, so no
-file's lines ever need to be gathered in one place. Files sharing a
-fingerprint are then checked line by line against their group's first file,
-which turns the fingerprint match into an exact comparison; a hash collision
-that the check exposes fails the query instead of merging different files.
+file's lines ever need to be gathered in one place. Files that share a
+fingerprint get a second one from the SHA-256 digests of their lines, and only
+those that agree on it too are identical. Both are plain aggregations: what
+tasks exchange are sums, never the text of the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.storage import reliable_checkpoint
 
+#: Bytes of file names that are sent to every task; a longer list is joined by
+#: Spark's own choice.
+BROADCAST_BYTES = 32_000_000
 
-def _fingerprints(lines: DataFrame, file: str, line: str, value: str) -> DataFrame:
-    h1 = F.xxhash64(F.col(line), F.col(value)).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.col(value), F.lit("\u0001"), F.col(line)).cast("decimal(38,0)")
-    return lines.groupBy(file).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
+
+def _quick_sums(line: str, value: str) -> list[Column]:
+    hashes = F.xxhash64(F.col(line), F.col(value)), F.xxhash64(F.col(value), F.lit("\u0001"), F.col(line))
+    return [F.sum(h.cast("decimal(38,0)")) for h in hashes]
+
+
+def _digest_sums(line: str, value: str) -> list[Column]:
+    """Sums of the four quarters of each line's digest, 60 bits of each."""
+    number = F.coalesce(F.col(line).cast("string"), F.lit(""))
+    text = F.coalesce(F.concat(F.lit(":"), value), F.lit(""))
+    digest = F.sha2(F.concat(number, text), 256)
+    return [F.sum(F.conv(F.substring(digest, 1 + 16 * k, 15), 16, 10).cast("decimal(38,0)")) for k in range(4)]
+
+
+def _alike(lines: DataFrame, file: str, sums: list[Column]) -> DataFrame:
+    """The files that share their line count and all sums with another one."""
+    names = [f"_sum{k}" for k in range(len(sums))]
+    prints = lines.groupBy(file).agg(
+        F.count(F.lit(1)).alias("lines"), *[s.alias(n) for s, n in zip(sums, names)]
     )
+    group = Window.partitionBy("lines", *names)
+    return (
+        prints.withColumn("same_as", F.min(file).over(group))
+        .withColumn("group_files", F.count(F.lit(1)).over(group))
+        .where(F.col("group_files") >= 2)
+        .select(file, "same_as", "group_files", "lines")
+    )
+
+
+def _sent_if_short(files: DataFrame, file: str) -> DataFrame:
+    """``files``, sent to every task of a join if all names together are short."""
+    files = reliable_checkpoint(files)
+    size = files.agg(F.coalesce(F.sum(F.octet_length(file)), F.lit(0))).first()[0]
+    return F.broadcast(files) if size <= BROADCAST_BYTES else files
 
 
 def identical_files(
@@ -29,45 +60,8 @@ def identical_files(
 ) -> DataFrame:
     """One row per file that has an identical twin: ``file, same_as,
     group_files, lines``, where ``same_as`` is the group's smallest name."""
-    prints = _fingerprints(lines, file, line, value)
-    group = Window.partitionBy("lines", "_h1", "_h2")
-    groups = (
-        prints.withColumn("same_as", F.min(file).over(group))
-        .withColumn("group_files", F.count(F.lit(1)).over(group))
-        .where(F.col("group_files") >= 2)
-        .select(file, "same_as", "group_files", "lines")
-    )
-    # One row per repeated file: kept, so the fingerprint pass over every
-    # line runs once although three branches below read the groups.
-    groups = reliable_checkpoint(groups)
-    # Exact check: every line of a member equals the same line of its group's first file.
-    members = groups.where(F.col(file) != F.col("same_as")).select(file, "same_as")
-    mine = lines.join(members, file).select(
-        F.col(file), F.col("same_as"), F.col(line), F.col(value).alias("_mine")
-    )
-    # Only the lines of group first files are needed: a semi-join with the
-    # (small) set of their names filters the table before the shuffle.
-    firsts = members.select(F.col("same_as").alias(file)).distinct()
-    theirs = lines.join(firsts, file, "left_semi").select(
-        F.col(file).alias("same_as"), F.col(line), F.col(value).alias("_theirs")
-    )
-    differing = (
-        mine.join(theirs, ["same_as", line], "left")
-        .where(~F.col("_mine").eqNullSafe(F.col("_theirs")))
-        .groupBy(file)
-        .agg(F.count(F.lit(1)).alias("_differing"))
-    )
-    checked = groups.join(differing, file, "left")
-    return checked.select(
-        file,
-        F.when(
-            F.col("_differing").isNull(), F.col("same_as")
-        ).otherwise(
-            F.raise_error(F.concat(F.lit("fingerprint collision on file "), F.col(file)))
-        ).alias("same_as"),
-        "group_files",
-        "lines",
-    )
+    maybe = _sent_if_short(_alike(lines, file, _quick_sums(line, value)).select(file), file)
+    return _alike(lines.join(maybe, file, "left_semi"), file, _digest_sums(line, value))
 
 
 def without_repeated_files(
@@ -76,5 +70,5 @@ def without_repeated_files(
     """The lines of ``lines`` keeping only one file of every identical group
     (the one with the smallest name)."""
     dupes = identical_files(lines, file, line, value)
-    repeats = dupes.where(F.col(file) != F.col("same_as")).select(file)
+    repeats = _sent_if_short(dupes.where(F.col(file) != F.col("same_as")).select(file), file)
     return lines.join(repeats, file, "left_anti")

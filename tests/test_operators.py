@@ -135,6 +135,17 @@ def test_identical_files(spark):
                    ("log_d.dat", "log_a.dat", 3, 3)]
     kept = sorted({r.source_file for r in D.without_repeated_files(df).collect()})
     assert kept == ["log_a.dat", "log_c.dat", "log_e.dat"]
+    # Repeated rows are part of a file's content; a null line isn't an empty one.
+    odd = [(f, 1, v) for f in ("a", "b") for v in ("x", "x", "y")] + [("c", 1, None), ("d", 1, "")]
+    got = D.identical_files(spark.createDataFrame(odd, df.schema)).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "a", 2, 3), ("b", "a", 2, 3)]
+
+
+def test_log_text_is_not_shuffled_to_find_identical_files(spark):
+    rows = [(f, 1, "x") for f in ("a", "b")]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, value string")
+    plan = D.without_repeated_files(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_shared_ranks_with_ties_across_partitions(spark):
