@@ -91,19 +91,14 @@ def checked_add(a: Column, b: Column, what: str = "total_flow") -> Column:
 
 
 def checked_sum(c: Column | str, what: str | None = None) -> Column:
-    """Sum of a BIGINT column that fails on 64-bit overflow; 0 for no values.
+    """Sum of a BIGINT column that fails if it doesn't fit 64 bits; 0 for no values.
 
-    ``try_sum`` keeps the partial (map-side) aggregation of a plain sum and
-    returns null only on overflow when its inputs are non-null.
+    The running sums are decimals, so only the final sum counts, in whatever order
+    the rows come.
     """
-    col = _col(c)
     name = what or (c if isinstance(c, str) else "sum")
-    s = F.try_sum(col)
-    return (
-        F.when(s.isNotNull(), s)
-        .when(F.count(col) == 0, F.lit(0).cast("bigint"))
-        .otherwise(F.raise_error(F.lit(f"64-bit overflow in sum of {name}")))
-    )
+    s = F.coalesce(F.sum(_col(c).cast("decimal(28,0)")), F.lit(0))
+    return F.coalesce(s.try_cast("bigint"), F.raise_error(F.lit(f"64-bit overflow in sum of {name}")))
 
 
 def strip_bom(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowtally.functions import buckets as B
+from flowtally.functions import fields as X
 from flowtally.operators import measures as M
 from flowtally.operators import records as REC
 
@@ -67,6 +68,11 @@ def test_sum_overflow_fails(spark):
         M.sum_by_key(REC.parse_traffic_log(lines(spark, values), keep=[])).collect()
 
 
+def test_only_the_final_sum_can_overflow(spark):
+    df = spark.createDataFrame([(2**63 - 1,), (1,), (-1,)], "n bigint").coalesce(1)
+    assert df.agg(X.checked_sum("n").alias("s")).first().s == 2**63 - 1
+
+
 def test_total_overflow_fails(spark):
     values = [T.join(["t", "A", "9223372036854775807", "1", "1"])]
     with pytest.raises(PySparkException):
