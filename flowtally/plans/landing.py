@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions import fields as X
 from flowtally.operators import records as REC
-from flowtally.sources.positions import mark_only_files, scan_line_positions
+from flowtally.sources.positions import decoded_sizes, mark_only_files, scan_line_positions
 from flowtally.sources.text import decoded_file_path, relative_path
 from flowtally.operators.ordering import sort_by_position as _sort_by_position
 
@@ -36,8 +36,8 @@ def codec_inventory(spark: SparkSession, folder: str) -> DataFrame:
     scans, includes zero-byte files. Stored sizes come from a binary-file scan
     that reads no content; lines are counted with the splittable line reader,
     which decodes by suffix inside its tasks. Plain files decode to their
-    stored size, so only compressed files are read whole, to measure their
-    decoded size.
+    stored size, so only compressed files are decoded, a block at a time, to
+    measure theirs.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     binary = reader.format("binaryFile").load(folder)
@@ -53,14 +53,7 @@ def codec_inventory(spark: SparkSession, folder: str) -> DataFrame:
     mark_only = mark_only_files(spark, folder, folder).select(
         "file_path", F.lit(1).cast("bigint").alias("_mark_line")
     )
-    compressed_glob = "*{" + ",".join(s for s, _ in CODEC_BY_SUFFIX) + "}"
-    decoded = (
-        reader.option("pathGlobFilter", compressed_glob)
-        .format("text")
-        .option("wholetext", "true")
-        .load(folder)
-        .select(path.alias("file_path"), F.octet_length("value").cast("bigint").alias("_decoded"))
-    )
+    decoded = decoded_sizes(spark, folder, folder)
     per_file = (
         listed.join(sizes, "file_path", "left")
         .join(lines, "file_path", "left")
@@ -72,7 +65,7 @@ def codec_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return per_file.groupBy(codec.alias("codec")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(stored).cast("bigint").alias("stored_bytes"),
-        F.sum(F.when(codec == "none", stored).otherwise(F.coalesce("_decoded", F.lit(0))))
+        F.sum(F.when(codec == "none", stored).otherwise(F.coalesce("decoded", F.lit(0))))
         .cast("bigint").alias("decoded_bytes"),
         F.sum(F.coalesce("lines", "_mark_line", F.lit(0))).cast("bigint").alias("lines"),
     )

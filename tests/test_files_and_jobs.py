@@ -227,6 +227,21 @@ def test_many_lone_cr_lines(spark, scratch):
     assert tuple(got) in {(600_000, 200_001), (200_001, 600_000)}
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 1000])
+def test_compressed_files_are_cut_alike_in_blocks_of_any_size(size):
+    data = "\ufeffa\r\n\rbb\r\r\nc\n\né\tlong line\r".encode()
+    packed = {"x.gz": gzip.compress(data[:9]) + gzip.compress(data[9:]), "x.bz2": bz2.compress(data), "x.deflate": zlib.compress(data), "x": data}
+    for name, content in packed.items():
+        blocks = list(P.decoded_blocks(name, content, size))
+        assert b"".join(blocks) == data and max(map(len, blocks)) <= size
+        found = [(at + m.start(), m.group()) for at, lines in P._whole_lines(iter(blocks)) for m in P._LINE.finditer(lines)]
+        assert found == [(m.start(), m.group()) for m in P._LINE.finditer(data)]
+        assert list(P.decoded_blocks(name, b"")) == []
+    for name in ("x.gz", "x.bz2", "x.deflate"):
+        with pytest.raises(EOFError):
+            list(P.decoded_blocks(name, packed[name][:-9], size))
+
+
 def _brute_positions(data: bytes):
     out, start, i, n = [], 0, 0, len(data)
     while i < n:
