@@ -9,53 +9,12 @@ under ``store``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions import buckets as B
-from flowtally.functions import fields as X
 from flowtally.streaming import landing as L
 from flowtally.streaming import state as S
-
-
-def _state_streams(spark: SparkSession, store: str) -> dict[str, tuple[DataFrame, str]]:
-    recs = L.ingested_stream(spark, store, "record")
-    hour = X.millis_to_hour(F.col("record_ms"))
-    bucket = B.try_prefix_bucket(F.col("phone"))
-
-    def sums(df: DataFrame, key: str) -> DataFrame:
-        return df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("up_flow").alias("up_flow"),
-            F.sum("down_flow").alias("down_flow"),
-        )
-
-    def distinct_phones(df: DataFrame, key: str) -> DataFrame:
-        return (
-            df.select(key, "phone").dropDuplicates([key, "phone"])
-            .groupBy(key).agg(F.count(F.lit(1)).alias("phones"))
-        )
-
-    with_hour = recs.withColumn("hour", hour)
-    with_bucket = recs.withColumn("bucket", bucket)
-    return {
-        "subscriber_totals": (sums(recs, "phone"), "update"),
-        "hourly_sums": (sums(with_hour, "hour"), "update"),
-        "hourly_phones": (distinct_phones(with_hour, "hour"), "update"),
-        "bucket_sums": (sums(with_bucket, "bucket"), "update"),
-        "bucket_phones": (distinct_phones(with_bucket, "bucket"), "update"),
-        "first_seen": (
-            recs.groupBy("phone").agg(
-                F.min("arrived").alias("first_arrived"), F.min("record_ms").alias("first_record_ms")
-            ),
-            "update",
-        ),
-        "first_seen_alerts": (
-            recs.dropDuplicates(["phone"]).select("phone", F.col("arrived").alias("seen_arrived")),
-            "append",
-        ),
-    }
+from flowtally.streaming.reports import state_streams
 
 
 def start(
@@ -77,7 +36,7 @@ def start(
     ]
     # The state streams read the ingest table, which must exist before they start.
     queries[0].processAllAvailable()
-    for name, (stream, mode) in _state_streams(spark, store).items():
+    for name, (stream, mode) in state_streams(spark, store).items():
         queries.append(S.run_stream(spark, stream, store, name, mode, available_now=False, every=every))
     return queries
 

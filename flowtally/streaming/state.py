@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from flowtally.storage import is_complete, path_exists, set_aside, subfolders
 
 
+#: Micro-batches after which a change table is compacted.
+COMPACT_EVERY = 50
+
 #: Spark's file streams pass over files whose time is this far behind the newest
 #: one; by default a week. Late deliveries must count whenever they come.
 MAX_FILE_AGE = "36500d"
 
 
-def _change_writer(spark: SparkSession, folder: str):
+def _change_writer(spark: SparkSession, store: str, name: str, key: str):
+    folder = f"{store}/state/{name}"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/batch_id={batch_id}"
         if is_complete(spark, target):
@@ -30,6 +35,8 @@ def _change_writer(spark: SparkSession, folder: str):
         if path_exists(spark, target):
             set_aside(spark, target, "incomplete", hidden=True)
         batch.write.parquet(target)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, store, name, [key])
 
     return write
 
@@ -45,7 +52,8 @@ def run_stream(
 ):
     """Run (or resume) ``stream`` into the state table ``name`` of ``store``.
 
-    ``update`` streams go to a change table; ``append`` streams go to Spark's
+    ``update`` streams go to a change table, whose key is the stream's first
+    column and which is compacted now and then; ``append`` streams go to Spark's
     file sink. With ``available_now`` the call returns once everything
     available has been processed; otherwise the query keeps running on a
     processing-time trigger of ``every`` and is returned.
@@ -53,7 +61,7 @@ def run_stream(
     checkpoint = f"{store}/_checkpoints/{name}"
     if mode == "update":
         writer = stream.writeStream.outputMode("update").foreachBatch(
-            _change_writer(spark, f"{store}/state/{name}")
+            _change_writer(spark, store, name, stream.columns[0])
         )
         target = None
     else:
@@ -137,7 +145,10 @@ def compact(spark: SparkSession, store: str, name: str, keys: Sequence[str]) ->
     if last is None or last == _latest_base(spark, folder):
         return last
     rows = _latest_rows(_changes(spark, folder, upto=last), keys)
-    rows.write.mode("errorifexists").parquet(f"{folder}/{BASE}/upto={last}")
+    target = f"{folder}/{BASE}/upto={last}"
+    if path_exists(spark, target):
+        set_aside(spark, target, "incomplete", hidden=True)
+    rows.write.parquet(target)
     return last
 
 
