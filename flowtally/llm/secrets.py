@@ -50,14 +50,37 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
 
+#: A private key from its BEGIN line to its END line. Without an END line before the
+#: next mark, the key is the header fields and base64 lines that follow, also where
+#: line ends are written as ``\n`` or became blanks.
+_PRIVATE_KEY = r"""(?x:
+    -----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?:
+        [^-]*+ (?: -(?!----(?:BEGIN|END)\x20) [^-]*+ )*+
+        -----END\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    |
+        (?:
+            (?: \s | \\[nr] )*+
+            (?:
+                (?:Proc-Type|DEK-Info|Version|Comment|MessageID|Hash|Charset): (?: (?!\\[nr]) [^\r\n] )*+
+            |
+                [A-Za-z0-9+/=]{40,}+
+            |
+                (?: (?<=[\r\n]) | (?<=[\r\n][\x20\t]) | (?<=[\x20\t]{2}) | (?<=\\[nr]) )
+                [A-Za-z0-9+/=]++ (?= [\x20\t]* (?: [\r\n] | \\[nr] | \Z ) )
+            )
+        )*+
+    )
+)"""
+
 #: Key files, signed web tokens, tokens of code hosts and chat services, and
 #: passwords inside addresses.
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("host_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("address", r"://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    Rule("address", r"://[^\s/:@]*:[^\s/:@]+@"),
 )
 
 #: Literal texts kept apart while a pattern is read; beyond it, a part of the
