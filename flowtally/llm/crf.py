@@ -104,12 +104,16 @@ class Crf:
                 error -= truth[:, None] == labels
                 slope = decay * self.weights
                 for ids, owners in features:
-                    own = error if owners is None else error[owners]
-                    for k in labels:
-                        slope[:, k] += np.bincount(ids, own[:, k], len(slope)) / len(lengths)
-                pairs = ahead[:-1, :, :, None] * np.exp(self.moves) * (chances * back)[1:, :, None, :]
-                pairs = pairs[grid[1:] >= 0]
-                moved = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+                    if len(ids):
+                        order = np.argsort(ids, kind="stable")
+                        first = np.flatnonzero(np.diff(ids[order], prepend=-1))
+                        own = error[order if owners is None else owners[order]]
+                        slope[ids[order[first]]] += np.add.reduceat(own, first, axis=0) / len(lengths)
+                # Sums over all neighbours, without a table of label pairs for each.
+                step, inner = np.exp(self.moves), grid[1:] >= 0
+                before, after = ahead[:-1][inner], (chances * back)[1:][inner]
+                before = before / ((before @ step) * after).sum(axis=1, keepdims=True)
+                moved = step * (before.T @ after)
                 old, new = truth[grid[:-1][grid[1:] >= 0]], truth[grid[1:][grid[1:] >= 0]]
                 np.subtract.at(moved, (old, new), 1)
                 for x, g, seen in ((self.weights, slope, past[0]), (self.moves, moved / len(lengths), past[1])):

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.arrays import RangeHash, blocks, runs, slices, utf8
+from flowtally.llm.arrays import BLOCK_BYTES, RangeHash, blocks, runs, slices, utf8
 from flowtally.llm.crf import Crf, Features
 
 #: The label of a text without letters.
@@ -38,12 +38,11 @@ _LETTER[97:123] = _LETTER[128:] = True
 
 @dataclass(frozen=True)
 class Sample:
-    """Bounds of what the model learns from: documents of a language, their
-    length, languages (the most frequent ones), and words."""
+    """Bounds of what the model learns from: different texts of each language,
+    characters from the start of each, and stretches of words."""
 
     documents: int = 400
     characters: int = 50_000
-    languages: int = 50
     stretches: int = 6_000
 
 
@@ -82,7 +81,8 @@ class LanguageModel:
         """The mean probability of each language over each text's words."""
         data, offsets = _read(column)
         out = np.zeros((len(column), len(self.languages)))
-        for low, high in blocks(offsets):
+        # With many languages the tables of a block get wide, so blocks get smaller.
+        for low, high in blocks(offsets, BLOCK_BYTES * 50 // max(50, len(self.languages))):
             text = data[offsets[low] : offsets[high]]
             starts, ends, rows = runs(_LETTER[text], offsets[low : high + 1] - offsets[low])
             if not len(starts):
@@ -106,6 +106,11 @@ def _stretches(counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def has_letters(text: str | Column) -> Column:
+    """Whether a text has a letter of any script; null for a null text."""
+    return F.rlike(text, F.lit(r"\p{L}"))
+
+
 def learn_languages(
     docs: DataFrame,
     text: str = "text",
@@ -114,21 +119,24 @@ def learn_languages(
     sample: Sample = Sample(),
 ) -> LanguageModel | None:
     """A model from the labelled rows of ``docs`` that fulfil ``where``; None if
-    there are none. Counts cover all rows; the texts are a bounded sample that
-    depends only on the rows' content."""
+    there are none. Every language is learned, from its first texts by their hash,
+    so the sample depends only on the rows' content."""
     rows = docs.select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.lit(True if where is None else where).alias("use")
-    ).where("use and lang is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample.languages).collect()
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], sample.documents * 2 / r["count"])])
-    order = F.xxhash64("text")
-    chosen = rows.where(F.pmod(order, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).where(
-        F.length("text").between(1, sample.characters)
+    ).where("use and lang is not null").where(has_letters("text"))
+    rows = rows.withColumn("place", F.xxhash64("text"))
+    # Copies of a text are one, and only hashes are ranked.
+    ranked = rows.select("lang", "place").distinct().withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     )
-    texts = chosen.distinct().orderBy(order).limit(sample.documents * len(counts)).toArrow()
-    return fit_languages(texts["text"].combine_chunks(), texts["lang"].to_pylist(), sample.stretches)
+    last = ranked.where(F.col("rank") <= sample.documents).groupBy("lang").agg(F.max("place").alias("last"))
+    chosen = rows.join(F.broadcast(last), "lang").where("place <= last")
+    start = F.substring("text", 1, sample.characters).alias("text")
+    texts = chosen.select("place", "lang", start).distinct().orderBy("place", "lang").toArrow()
+    if not texts.num_rows:
+        return None
+    learned = texts["text"].cast(pa.large_string()).combine_chunks()
+    return fit_languages(learned, texts["lang"].to_pylist(), sample.stretches)
 
 
 def fit_languages(texts: pa.Array, langs: list[str], stretches: int = 6_000) -> LanguageModel | None:
@@ -172,4 +180,4 @@ def language(text: str | Column, model: LanguageModel | None) -> Column:
             yield pa.StructArray.from_arrays(columns, ["lang", "score"])
 
     # Not marked as repeatable, or a filter on the result would label each text twice.
-    return F.when(text.rlike(r"\p{L}"), labels.asNondeterministic()(text)).otherwise(unknown)
+    return F.when(has_letters(text), labels.asNondeterministic()(text)).otherwise(unknown)
