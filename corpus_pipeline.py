@@ -21,8 +21,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a recognisable language; fills in missing labels."""
+    """Drops texts without a recognisable language; fills in missing labels. If no
+    text has a label to learn from, only those without letters are dropped."""
     model = language.learn_languages(docs)
+    if model is None:
+        return docs.where(language.has_letters("text"))
     found = docs.select("*", language.language("text", model).alias("_language"))
     # The result column keeps its struct until the filter has run, so that each
     # text is labelled once.
