@@ -28,9 +28,10 @@ HIDDEN = frozenset("canvas iframe noscript object script style svg template text
 CLOSES = {"li": {"li"}, "option": {"option"}, "tr": {"tr", "td", "th"}}
 CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*+>""", re.S
-)
+# A quote holds a value together, ">" included, only where the value begins with it.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTES = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+"
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>|<[!?/][^>]*+>", re.S)
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<]*\Z")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[A-Za-z]+")

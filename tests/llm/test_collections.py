@@ -147,6 +147,19 @@ def test_main_text(spark):
     assert out[2] == out[3] == out[4] == ""
 
 
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ('<p class="x"">One.</p><p>Text "two".</p><p id="y">Three</p>', ["One.", 'Text "two".', "Three"]),
+        ("<p title=it's>One</p><p>It's two</p>", ["One", "It's two"]),
+        ("""<p a="x>y" b = '>' c=/d/>One</p>""", ["One"]),
+        ('<p a=/b?c="d>One</p><p>"Two"</p>', ["One", '"Two"']),
+    ],
+)
+def test_quotes_in_tags(html, texts):
+    assert [b.text for b in pages.leaf_blocks(html)] == texts
+
+
 def test_layout_model_on_unseen_pages():
     model = extraction.learn_layout()
     examples = pages.example_pages(200, seed=77)
