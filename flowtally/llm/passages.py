@@ -15,7 +15,10 @@ runs of neighbouring suffixes, which travel as one record of a few bytes:
    earlier document is removed. One that shares only its digit with another
    document needs a closer look; one that is alone is kept.
 3. The runs in question send their bytes, and their suffixes are sorted eight
-   bytes at a time, down to ``length`` bytes.
+   bytes at a time, down to ``length`` bytes. Where a bucket has too many of them
+   for one task (a phrase that starts very many different passages), each suffix
+   is dealt again, by 128 bits of hashes of its whole string. Equal ones within a
+   task are settled before that.
 
 The texts themselves are shuffled once, and never compared in pairs.
 """
@@ -29,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.arrays import RangeHash, blocks, utf8
+from flowtally.llm.arrays import BLOCK_BYTES, RangeHash, blocks, utf8
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 50
@@ -40,6 +43,13 @@ DIGIT = 18
 #: Bytes of text whose runs form one bucket of the sort.
 BUCKET_BYTES = 32_000_000
 
+#: Runs in question of one bucket whose suffixes are sorted in one task, at about
+#: 2 KB each.
+TASK_RUNS = 100_000
+
+# A suffix that is dealt by its whole string; ``told`` if it is known to be repeated.
+_SUFFIX = np.dtype([("code", "u8"), ("more", "u8"), ("doc", "i8"), ("key", "i8"), ("start", "i4"), ("told", "?")])
+
 _RUNS = "bucket int, doc binary, key binary, count binary, code binary, more binary, low binary, high binary, size binary"
 _ANSWER = "key long, bucket int, open boolean, starts array<int>, ends array<int>"
 
@@ -150,7 +160,7 @@ def _cut_runs(length: int, buckets: int):
     return cut
 
 
-def _sort_runs(length: int):
+def _sort_runs(length: int, task_runs: int):
     kinds = dict(doc=np.int64, key=np.int64, count=np.int32, code=np.uint64, more=np.uint16, low=np.uint16, high=np.uint16, size=np.uint8)
 
     def sort(table: pa.Table) -> pa.Table:
@@ -178,42 +188,111 @@ def _sort_runs(length: int):
         is_open = np.concatenate([np.zeros(len(done[0]), bool), shared[told]])
         starts = np.concatenate([done[1], start[told]])
         ends = np.concatenate([done[2], (start + size)[told]]) + length - 1
+        # A negative bucket is too large for one task.
+        bucket = bucket if shared.sum() <= task_runs else -1 - bucket
         return pa.Table.from_batches([_answers(bucket, key, is_open, starts, ends)])
 
     return sort
 
 
-def _send_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the runs that need a closer look, by bucket."""
-    for batch in batches:
-        rows = []
-        columns = (batch[c].to_pylist() for c in ("doc", "key", "data", "answers"))
-        for doc, key, data, answers in zip(*columns):
-            for a in answers or ():
-                if a["open"]:
-                    text = b"".join(data[s:e] for s, e in zip(a["starts"], a["ends"]))
-                    rows.append((a["bucket"], doc, key, a["starts"], a["ends"], text))
-        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
-        columns = zip(*rows) if rows else [[]] * 6
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds)], ["bucket", "doc", "key", "starts", "ends", "data"]
-        )
+def _suffixes(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Place in the joined bytes of all runs, place in the document, and row of each
+    suffix. Each row has so many runs."""
+    sizes = ends - starts
+    suffixes = sizes - length + 1
+    run = np.repeat(np.arange(len(sizes)), suffixes)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
+    owner = np.repeat(np.arange(len(counts)), counts)[run]
+    return (np.cumsum(sizes) - sizes)[run] + step, starts[run] + step, owner
+
+
+def _repeated(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their strings, and which an earlier document has."""
+    found = found[np.lexsort((found["doc"], found["more"], found["code"]))]
+    new = _groups(found["code"], found["more"])
+    return found, found["doc"] > found["doc"][new][np.cumsum(new) - 1]
+
+
+def _deal_suffixes(rows: list[tuple], length: int, parts: int, hashing: RangeHash) -> list[tuple]:
+    """The suffixes of some runs, packed by a hash of their strings."""
+    doc, key, starts, ends, texts = zip(*rows)
+    counts = np.array([len(s) for s in starts])
+    starts, ends = (np.concatenate(x).astype(np.int64) for x in (starts, ends))
+    at, start, owner = _suffixes(starts, ends, counts, length)
+    sums = hashing.sums(np.frombuffer(b"".join(texts), np.uint8))
+    found = np.zeros(len(at), _SUFFIX)
+    found["code"], found["more"] = hashing.of(sums, at, at + length), hashing.of(sums, at, at + length // 2)
+    found["doc"], found["key"], found["start"] = np.array(doc)[owner], np.array(key)[owner], start
+    found, found["told"] = _repeated(found)
+    # What is settled can go anywhere, so it is spread by document.
+    part = np.where(found["told"], found["key"].view(np.uint64), found["code"]) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    found, part = found[order], part[order].astype(np.int64)
+    first = np.flatnonzero(_groups(part))
+    last = np.append(first[1:], len(part))
+    return [(-1 - int(part[a]), None, None, None, None, found[a:b].tobytes()) for a, b in zip(first, last)]
+
+
+def _send_bytes(length: int, parts: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes of the runs that need a closer look, by bucket."""
+        hashing = RangeHash()
+        for batch in batches:
+            rows, large, size = [], [], 0
+            columns = (batch[c].to_pylist() for c in ("doc", "key", "data", "answers"))
+            for doc, key, data, answers in zip(*columns):
+                for a in answers or ():
+                    if a["open"]:
+                        text = b"".join(data[s:e] for s, e in zip(a["starts"], a["ends"]))
+                        if a["bucket"] >= 0:
+                            rows.append((a["bucket"], doc, key, a["starts"], a["ends"], text))
+                            continue
+                        large.append((doc, key, a["starts"], a["ends"], text))
+                        size += len(text)
+                        if size >= BLOCK_BYTES:
+                            yield _sent(_deal_suffixes(large, length, parts, hashing))
+                            large, size = [], 0
+            if large:
+                rows += _deal_suffixes(large, length, parts, hashing)
+            yield _sent(rows)
+
+    return send
+
+
+def _sent(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
+    columns = zip(*rows) if rows else [[]] * 6
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, kinds)], ["bucket", "doc", "key", "starts", "ends", "data"]
+    )
+
+
+def _ranges(bucket: int, key: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
+    """Repeated suffixes as answers; neighbouring ones become one range."""
+    order = np.lexsort((start, key))
+    key, start = key[order], start[order]
+    new = _groups(key)
+    new[1:] |= start[1:] > start[:-1] + 1
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(key))[: len(first)] - 1
+    none = np.zeros(len(first), bool)
+    return pa.Table.from_batches([_answers(bucket, key[first], none, start[first], start[last] + length)])
 
 
 def _sort_suffixes(length: int):
     def sort(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        if bucket < 0:
+            found = np.frombuffer(b"".join(table["data"].to_pylist()), _SUFFIX)
+            told, (rest, repeated) = found[found["told"]], _repeated(found[~found["told"]])
+            hits = np.concatenate([told, rest[repeated]])
+            return _ranges(bucket, hits["key"], hits["start"].astype(np.int64), length)
         table = table.combine_chunks()
         data, _ = utf8(table["data"].combine_chunks())
         lists = [table[c].combine_chunks() for c in ("starts", "ends")]
         counts = np.diff(lists[0].offsets.to_numpy())
         starts, ends = (x.flatten().to_numpy().astype(np.int64) for x in lists)
-        sizes = ends - starts
-        suffixes = sizes - length + 1
-        # Place in the joined bytes, place in the document, and document of each suffix.
-        run = np.repeat(np.arange(len(sizes)), suffixes)
-        step = np.arange(len(run)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
-        at, start = (np.cumsum(sizes) - sizes)[run] + step, starts[run] + step
-        owner = np.repeat(np.arange(len(counts)), counts)[run]
+        at, start, owner = _suffixes(starts, ends, counts, length)
         doc = table["doc"].to_numpy()[owner]
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
         words = np.zeros(len(data), np.uint64)
@@ -234,17 +313,7 @@ def _sort_suffixes(length: int):
         least = np.minimum.reduceat(doc[left], np.flatnonzero(new)) if len(left) else doc[:0]
         hit = left[doc[left] > least[np.cumsum(new) - 1]]
         key, start = table["key"].to_numpy()[owner[hit]], start[hit]
-        # Neighbouring suffixes become one range.
-        order = np.lexsort((start, key))
-        key, start = key[order], start[order]
-        new = _groups(key)
-        new[1:] |= start[1:] > start[:-1] + 1
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(key))[: len(first)] - 1
-        none = np.zeros(len(first), bool)
-        return pa.Table.from_batches(
-            [_answers(table["bucket"][0].as_py(), key[first], none, start[first], start[last] + length)]
-        )
+        return _ranges(bucket, key, start, length)
 
     return sort
 
@@ -268,7 +337,9 @@ def _without(data: pa.Array, one: pa.Array, two: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["kept", "removed", "spans"])
 
 
-def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = LENGTH, task_runs: int = TASK_RUNS
+) -> DataFrame:
     """One row per document: its id, ``bytes`` (the length of its text in UTF-8),
     ``removed`` bytes, ``spans`` (runs of removed bytes) and ``kept``, the rest.
 
@@ -286,12 +357,12 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", len
     # All later steps read this one shuffle.
     texts = rows.select("doc", F.xxhash64("doc", "data").alias("key"), "data").repartition("key")
     runs = texts.mapInArrow(_cut_runs(length, buckets), _RUNS)
-    answers = runs.groupBy("bucket").applyInArrow(_sort_runs(length), _ANSWER)
+    answers = runs.groupBy("bucket").applyInArrow(_sort_runs(length, task_runs), _ANSWER)
     answer = F.collect_list(F.struct("bucket", "open", "starts", "ends"))
     told = texts.join(answers.groupBy("key").agg(answer.alias("answers")), "key", "left")
     looked = (
         told.select("doc", "key", "data", "answers")
-        .mapInArrow(_send_bytes, "bucket int, doc long, key long, starts array<int>, ends array<int>, data binary")
+        .mapInArrow(_send_bytes(length, 16 * buckets), "bucket int, doc long, key long, starts array<int>, ends array<int>, data binary")
         .groupBy("bucket")
         .applyInArrow(_sort_suffixes(length), _ANSWER)
     )

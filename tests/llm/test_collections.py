@@ -32,8 +32,12 @@ def table(spark, rows):
     return spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int")
 
 
-def test_repeats_match_brute_force(spark, documents):
-    first = {}
+@pytest.mark.parametrize("task_runs", [0, 20, passages.TASK_RUNS])
+def test_repeats_match_brute_force(spark, documents, task_runs):
+    # A phrase shorter than a repeated string, before different and equal texts.
+    dice, first = random.Random(8), {}
+    documents = documents + [(100 + n, f"Posted by the editors on {n % 90} {words(dice, 20)}") for n in range(200)]
+    documents += [(400 + n, f"{n} Posted by the editors on {n % 9} of the month, in the morning {n}") for n in range(99)]
     for doc, text in documents:
         data = (text or "").encode()
         for i in range(len(data) - 49) if doc is not None else ():
@@ -48,7 +52,8 @@ def test_repeats_match_brute_force(spark, documents):
                 gone[i : i + 50] = True
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want.append((doc, len(data), len(data) - len(kept), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), kept))
-    got = [(r.doc_id, r.bytes, r.removed, r.spans, bytes(r.kept)) for r in passages.remove_repeats(table(spark, documents)).collect()]
+    found = passages.remove_repeats(table(spark, documents), task_runs=task_runs)
+    got = [(r.doc_id, r.bytes, r.removed, r.spans, bytes(r.kept)) for r in found.collect()]
     order = lambda r: (r[0] is None, r[0] or 0, r[1:])
     assert sorted(got, key=order) == sorted(want, key=order)
 
