@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm import chat, contamination, extraction, language, neighbours, passages
+from flowtally.llm import prefix_tree, repetitions
 from flowtally.llm import secrets as secret_scan
-from flowtally.llm import simhash, tokens, urls
-from flowtally.storage import load_table
+from flowtally.llm import simhash, token_files, tokens, urls
+from flowtally.storage import load_table, scratch_folder
 
 #: The rank file of the multilingual vocabulary, within ``$TOKENIZER_DIR``.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: The tokenizer of the token files there, and the id that ends each document.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
 
 def _digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
@@ -144,3 +149,55 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     groups = simhash.near_duplicates(load_table(spark, tables, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the token ids of all documents as files for training, and reads them
+    back: each document's place in the sequence, its length and a checksum."""
+    tokenizer = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    path = scratch_folder(spark, "token-files")
+    token_files.write_texts(load_table(spark, tables, "documents"), path, tokenizer, END_ID)
+    return token_files.read_ids(spark, path).select(
+        "doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of words that come round again and again in each document: how many,
+    the longest one, and digests of all of them and of the text without them."""
+    found = docs.select("doc_id", repetitions.find_repetitions("text").alias("found"))
+    runs = F.col("found.runs")
+    order = F.transform(runs, lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    out = found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        F.array_max(order)["run"].alias("longest"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"),
+        _digest(F.col("found.collapsed")).alias("collapsed_sha256"),
+    )
+    return out.select(
+        "doc_id",
+        "n_runs",
+        "longest.*",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The tree of the turns that conversations begin with: members, children, and the
+    text that sharing spares, for each node. ``turns`` holds each one's turns."""
+    rows = prefix_tree.beginnings(conversations)
+    ends = prefix_tree.digest_members(rows.where("whole"))
+    return prefix_tree.prefix_tree(rows).join(ends, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", _digest(F.lit(""))).alias("ends_sha256"),
+    )

@@ -96,6 +96,17 @@ def _encoder(ranks: dict[bytes, int], pattern: str):
     return encoded
 
 
+def _id_lists(column: pa.Array, encoded) -> pa.ListArray:
+    """The ids of each text of a column."""
+    values, ends = [], [0]
+    for text in column:
+        own = list(encoded(text.as_py() or ""))
+        values += own
+        ends.append(ends[-1] + sum(map(len, own)))
+    flat = np.concatenate(values).astype(np.int32) if values else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """The token ids of ``text``. Null and empty texts have none. Strings that
     look like special tokens are ordinary text."""
@@ -104,37 +115,57 @@ def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoded = _encoder(ranks, pattern)
         for column in slices(batches):
-            values, ends = [], [0]
-            for text in column:
-                own = list(encoded(text.as_py() or ""))
-                values += own
-                ends.append(ends[-1] + sum(map(len, own)))
-            flat = np.concatenate(values).astype(np.int32) if values else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            yield _id_lists(column, encoded)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 
 
+def encode_and_verify(text: str | Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of ``ids``, as from :func:`encode`, and ``exact``: whether they decode to
+    the same text. One Python step does both, so a task holds the vocabulary once."""
+
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def verified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoded, table = _encoder(ranks, pattern), _token_table(ranks)
+        for column in slices(batches):
+            ids = _id_lists(column, encoded)
+            parts = [_token_bytes(ids.slice(k, _DECODED), table) for k in range(0, len(ids), _DECODED)]
+            own = pc.fill_null(column, "").cast(pa.binary())
+            exact = pc.equal(pa.concat_arrays(parts), own) if parts else pa.array([], pa.bool_())
+            yield pa.StructArray.from_arrays([ids, exact], ["ids", "exact"])
+
+    return verified(F.col(text) if isinstance(text, str) else text)
+
+
+def _token_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id."""
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def _token_bytes(column: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The joined bytes of each row's ids."""
+    data = table.take(column.flatten())
+    if not len(data):
+        return pa.array([b""] * len(column), pa.binary())
+    starts = np.frombuffer(data.buffers()[1], np.int64)[: len(data) + 1]
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    rows = np.concatenate([[0], np.cumsum(lengths)])
+    offsets = pa.py_buffer(starts[rows].astype(np.int64))
+    out = pa.Array.from_buffers(pa.large_binary(), len(column), [None, offsets, data.buffers()[2]])
+    return out.cast(pa.binary())
+
+
 def decode(ids: str | Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for; they need not be valid UTF-8. Null
     gives no bytes; an id without a token fails."""
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        table = pa.array(tokens, pa.large_binary())
+        table = _token_table(ranks)
         for column in (c.slice(k, _DECODED) for c in batches for k in range(0, len(c), _DECODED)):
-            data = table.take(column.flatten())
-            if not len(data):
-                yield pa.array([b""] * len(column), pa.binary())
-                continue
-            starts = np.frombuffer(data.buffers()[1], np.int64)[: len(data) + 1]
-            lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-            rows = np.concatenate([[0], np.cumsum(lengths)])
-            offsets = pa.py_buffer(starts[rows].astype(np.int64))
-            out = pa.Array.from_buffers(pa.large_binary(), len(column), [None, offsets, data.buffers()[2]])
-            yield out.cast(pa.binary())
+            yield _token_bytes(column, table)
 
     return joined(F.coalesce(ids, F.array().cast("array<int>")))
