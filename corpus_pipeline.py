@@ -58,10 +58,14 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
     ranks = tokens.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.withColumn("token_ids", tokens.encode("text", ranks))
-    exact = tokens.decode("token_ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), exact.alias("exact")
+    found = docs.select("doc_id", "lang", "source", tokens.encode_and_verify("text", ranks).alias("found"))
+    return found.select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("found.ids").alias("token_ids"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        "found.exact",
     )
 
 
