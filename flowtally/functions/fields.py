@@ -106,10 +106,14 @@ def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, r"\A" + BYTE_ORDER_MARK, "")
 
 
+def epoch_millis(stamp: Column) -> Column:
+    """The number that exactly thirteen ASCII digits stand for, else null."""
+    return F.when(stamp.rlike(EPOCH_MILLIS), stamp.cast("bigint"))
+
+
 def record_millis(fields: Column) -> Column:
     """Epoch milliseconds of field 0 (after a leading U+FEFF), else null."""
-    stamp = strip_bom(field(fields, 0))
-    return F.when(stamp.rlike(EPOCH_MILLIS), stamp.cast("bigint"))
+    return epoch_millis(strip_bom(field(fields, 0)))
 
 
 def millis_to_timestamp(ms: Column) -> Column:

@@ -7,7 +7,7 @@ reports lines whose stored total is missing, wrong or unreadable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions import fields as X
@@ -65,3 +65,54 @@ def summary_total_mismatches(spark: SparkSession, tables: str) -> DataFrame:
         F.when(readable, computed).alias("computed_total"),
     )
     return out.where(F.col("problem").isNotNull())
+
+
+#: A run's folder: what comes before its date, the date, and what follows.
+_DATED_RUN = r"(?s)\A(.*?run_)([0-9]{8})(.*)\z"
+
+
+def summary_run_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each summary run compared with the one before it: the traffic of every phone in
+    either, and the change.
+
+    Runs whose folder names are equal but for the date form a series. A run's totals
+    count once as its own and once as the next run's previous ones, so all runs are
+    compared in one aggregation, and phones that are new or gone need no outer join.
+    Runs without a date in their name are left out.
+    """
+    recs = M.add_total(REC.parse_traffic_summary(summary_lines(spark, tables), keep=["output_dir"]))
+    totals = recs.groupBy("output_dir", "phone").agg(X.checked_sum("total_flow").alias("flow"))
+    runs = summary_lines(spark, tables).select("output_dir").distinct()
+    name = [F.regexp_extract("output_dir", _DATED_RUN, k) for k in (1, 2, 3)]
+    runs = runs.select("output_dir", name[0].alias("head"), name[1].alias("date"), name[2].alias("tail"))
+    order = Window.partitionBy("head", "tail").orderBy("date")
+    runs = runs.where("date != ''").select(
+        "output_dir",
+        F.lag("output_dir").over(order).alias("previous_dir"),
+        F.lead("output_dir").over(order).alias("next_dir"),
+    )
+    none = F.lit(None).cast("bigint")
+    sides = totals.join(runs, "output_dir").select(
+        "phone",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.when(F.col("previous_dir").isNotNull(), F.col("output_dir")).alias("output_dir"),
+                    "previous_dir",
+                    none.alias("previous_flow"),
+                    F.col("flow").alias("total_flow"),
+                ),
+                F.struct(
+                    F.col("next_dir").alias("output_dir"),
+                    F.col("output_dir").alias("previous_dir"),
+                    F.col("flow").alias("previous_flow"),
+                    none.alias("total_flow"),
+                ),
+            )
+        ),
+    )
+    both = sides.where("output_dir is not null").groupBy("output_dir", "previous_dir", "phone").agg(
+        F.max("previous_flow").alias("previous_flow"), F.max("total_flow").alias("total_flow")
+    )
+    change = F.coalesce("total_flow", F.lit(0)) - F.coalesce("previous_flow", F.lit(0))
+    return both.withColumn("change", change)

@@ -377,6 +377,33 @@ def access_network_traffic(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def traffic_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Traffic by day, access network and category, with all subtotals.
+
+    ``by_day``, ``by_network`` and ``by_category`` tell which columns a row is grouped
+    by, so a subtotal can't be taken for a group of missing values. Lines are summed by
+    phone before they are spread over the eight groupings.
+    """
+    f = F.col(REC.FIELDS)
+    category = X.field(f, 5)
+    lines = _full_lines(spark, tables).select(
+        X.millis_to_day(X.record_millis(f)).alias("day"),
+        F.get(F.split(X.field(f, 2), ":", 2), 1).alias("network"),
+        F.when(category != "", category).alias("category"),
+        "phone",
+        *TRAFFIC,
+    )
+    dimensions = ["day", "network", "category"]
+    wide = [F.sum(F.col(c).cast("decimal(28,0)")).alias(c) for c in TRAFFIC]
+    phones = lines.groupBy(*dimensions, "phone").agg(F.count(F.lit(1)).alias("lines"), *wide)
+    return phones.cube(*dimensions).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in dimensions],
+        F.sum("lines").alias("lines"),
+        F.count_distinct("phone").alias("phones"),
+        *_sums(),
+    ).select(*[f"by_{c}" for c in dimensions], *dimensions, "lines", "phones", *TRAFFIC)
+
+
 # ---------------------------------------------------------------- files
 
 

@@ -92,6 +92,16 @@ def write_bucketed(df: DataFrame, path: str, bucket: str = "bucket", key: str =
     _write(ordered.select(bucket, summary_line().alias("value")), path, [bucket])
 
 
+def write_lines(df: DataFrame, path: str, files: Sequence[str], order: str = "line_no") -> None:
+    """Write lines (``value``) as text files in one folder for each value of ``files``.
+
+    Lines are dealt by range, so many small files share a task, and a large one becomes
+    several part files whose name order is that of its lines. Fails if ``path`` exists.
+    """
+    keys = [*files, order]
+    _write(df.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*files, "value"), path, files)
+
+
 def lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
     """The lines below ``path`` with the columns that give their file order:
     ``file_path`` (relative to ``path``), ``_split`` (the split's start byte)
