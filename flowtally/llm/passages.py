@@ -14,11 +14,11 @@ runs of neighbouring suffixes, which travel as one record of a few bytes:
 2. The runs are dealt by their digit. A run whose whole text also occurs in an
    earlier document is removed. One that shares only its digit with another
    document needs a closer look; one that is alone is kept.
-3. The runs in question send their bytes, and their suffixes are sorted eight
-   bytes at a time, down to ``length`` bytes. Where a bucket has too many of them
-   for one task (a phrase that starts very many different passages), each suffix
-   is dealt again, by 128 bits of hashes of its whole string. Equal ones within a
-   task are settled before that.
+3. The runs in question send their bytes, those with the same digit to one task, and
+   their suffixes are sorted eight bytes at a time, down to ``length`` bytes. Where a
+   single digit has too many runs for one task (a phrase that starts very many different
+   passages), its suffixes are dealt by their whole string instead, and sorted alike.
+   Equal ones within a task are settled before that.
 
 The texts themselves are shuffled once, and never compared in pairs.
 """
@@ -43,15 +43,20 @@ DIGIT = 18
 #: Bytes of text whose runs form one bucket of the sort.
 BUCKET_BYTES = 32_000_000
 
-#: Runs in question of one bucket whose suffixes are sorted in one task, at about
-#: 2 KB each.
-TASK_RUNS = 100_000
+#: Runs in question whose suffixes are sorted in one task, at about 2 KB each; twice as
+#: many where one digit comes on top.
+TASK_RUNS = 50_000
+
+# Marks groups of suffixes that are dealt by their string.
+_BY_STRING = 1 << 62
+
+_RUNS = 100_000
 
 # A suffix that is dealt by its whole string; ``told`` if it is known to be repeated.
 _SUFFIX = np.dtype([("code", "u8"), ("more", "u8"), ("doc", "i8"), ("key", "i8"), ("start", "i4"), ("told", "?")])
 
 _RUNS = "bucket int, doc binary, key binary, count binary, code binary, more binary, low binary, high binary, size binary"
-_ANSWER = "key long, bucket int, open boolean, starts array<int>, ends array<int>"
+_ANSWER = "key long, bucket long, open boolean, starts array<int>, ends array<int>"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,15 +102,15 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def _answers(bucket: int, key: np.ndarray, is_open: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """One row for each document and kind of answer, with its ranges."""
-    order = np.lexsort((starts, is_open, key))
-    key, is_open, starts, ends = key[order], is_open[order], starts[order], ends[order]
-    first = np.flatnonzero(_groups(key, is_open))
+def _answers(bucket: np.ndarray, key: np.ndarray, is_open: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """One row for each document, kind of answer and bucket, with its ranges."""
+    order = np.lexsort((starts, bucket, is_open, key))
+    bucket, key, is_open, starts, ends = (x[order] for x in (bucket, key, is_open, starts, ends))
+    first = np.flatnonzero(_groups(key, is_open, bucket))
     cuts = pa.array(np.append(first, len(key)), pa.int32())
     lists = [pa.ListArray.from_arrays(cuts, pa.array(x, pa.int32())) for x in (starts, ends)]
-    columns = [pa.array(key[first]), pa.array(np.full(len(first), bucket), pa.int32()), pa.array(is_open[first]), *lists]
-    return pa.RecordBatch.from_arrays(columns, ["key", "bucket", "open", "starts", "ends"])
+    columns = [pa.array(key[first]), pa.array(bucket[first], pa.int64()), pa.array(is_open[first]), *lists]
+    return pa.table(columns, ["key", "bucket", "open", "starts", "ends"])
 
 
 def _cut_runs(length: int, buckets: int):
@@ -188,9 +193,14 @@ def _sort_runs(length: int, task_runs: int):
         is_open = np.concatenate([np.zeros(len(done[0]), bool), shared[told]])
         starts = np.concatenate([done[1], start[told]])
         ends = np.concatenate([done[2], (start + size)[told]]) + length - 1
-        # A negative bucket is too large for one task.
-        bucket = bucket if shared.sum() <= task_runs else -1 - bucket
-        return pa.Table.from_batches([_answers(bucket, key, is_open, starts, ends)])
+        # Digits go to the next task together, as many as it can take. A negative bucket
+        # stands for a digit that is too large for one.
+        sizes = np.bincount(group[shared], minlength=len(first))
+        large = sizes > task_runs
+        before = np.cumsum(np.where(large, 0, sizes)) - np.where(large, 0, sizes)
+        part = np.where(large, -1, bucket << 24 | before // max(task_runs, 1))
+        to = np.concatenate([np.zeros(len(done[0]), np.int64), np.where(shared, part[group], 0)[told]])
+        return _answers(to, key, is_open, starts, ends)
 
     return sort
 
@@ -206,31 +216,31 @@ def _suffixes(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, length:
     return (np.cumsum(sizes) - sizes)[run] + step, starts[run] + step, owner
 
 
-def _repeated(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in the order of their strings, and which an earlier document has."""
-    found = found[np.lexsort((found["doc"], found["more"], found["code"]))]
-    new = _groups(found["code"], found["more"])
-    return found, found["doc"] > found["doc"][new][np.cumsum(new) - 1]
-
-
 def _deal_suffixes(rows: list[tuple], length: int, parts: int, hashing: RangeHash) -> list[tuple]:
-    """The suffixes of some runs, packed by a hash of their strings."""
+    """The suffixes of some runs as runs of their own, in groups by their strings."""
     doc, key, starts, ends, texts = zip(*rows)
     counts = np.array([len(s) for s in starts])
     starts, ends = (np.concatenate(x).astype(np.int64) for x in (starts, ends))
     at, start, owner = _suffixes(starts, ends, counts, length)
-    sums = hashing.sums(np.frombuffer(b"".join(texts), np.uint8))
-    found = np.zeros(len(at), _SUFFIX)
-    found["code"], found["more"] = hashing.of(sums, at, at + length), hashing.of(sums, at, at + length // 2)
-    found["doc"], found["key"], found["start"] = np.array(doc)[owner], np.array(key)[owner], start
-    found, found["told"] = _repeated(found)
-    # What is settled can go anywhere, so it is spread by document.
-    part = np.where(found["told"], found["key"].view(np.uint64), found["code"]) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    found, part = found[order], part[order].astype(np.int64)
-    first = np.flatnonzero(_groups(part))
-    last = np.append(first[1:], len(part))
-    return [(-1 - int(part[a]), None, None, None, None, found[a:b].tobytes()) for a, b in zip(first, last)]
+    doc, key = np.array(doc)[owner], np.array(key)[owner]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    part = hashing.of(hashing.sums(data), at, at + length) % np.uint64(parts)
+    strings = np.zeros((len(at), -(-length // 8) * 8), np.uint8)
+    strings[:, :length] = data[at[:, None] + np.arange(length)]
+    words = strings.view(np.uint64).T
+    order = np.lexsort((doc, *words))
+    new = _groups(*words[:, order])
+    told = np.zeros(len(at), bool)
+    told[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
+    # What is settled needs no bytes and can go anywhere, so it is spread by document.
+    group = np.where(told, -1 - (key.view(np.uint64) % np.uint64(parts)).astype(np.int64), _BY_STRING | part.astype(np.int64))
+    order = np.lexsort((start, key, group))
+    cuts = np.flatnonzero(_groups(group[order], key[order]))
+    out = []
+    for own in np.split(order, cuts[1:]) if len(order) else []:
+        k, text = own[0], b"" if told[own[0]] else strings[own, :length].tobytes()
+        out.append((int(group[k]), int(doc[k]), int(key[k]), start[own], start[own] + length, text))
+    return out
 
 
 def _send_bytes(length: int, parts: int):
@@ -260,14 +270,14 @@ def _send_bytes(length: int, parts: int):
 
 
 def _sent(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
     columns = zip(*rows) if rows else [[]] * 6
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(columns, kinds)], ["bucket", "doc", "key", "starts", "ends", "data"]
     )
 
 
-def _ranges(bucket: int, key: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
+def _ranges(key: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
     """Repeated suffixes as answers; neighbouring ones become one range."""
     order = np.lexsort((start, key))
     key, start = key[order], start[order]
@@ -275,23 +285,19 @@ def _ranges(bucket: int, key: np.ndarray, start: np.ndarray, length: int) -> pa.
     new[1:] |= start[1:] > start[:-1] + 1
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(key))[: len(first)] - 1
-    none = np.zeros(len(first), bool)
-    return pa.Table.from_batches([_answers(bucket, key[first], none, start[first], start[last] + length)])
+    none = np.zeros(len(first), np.int64)
+    return _answers(none, key[first], none > 0, start[first], start[last] + length)
 
 
 def _sort_suffixes(length: int):
     def sort(table: pa.Table) -> pa.Table:
-        bucket = table["bucket"][0].as_py()
-        if bucket < 0:
-            found = np.frombuffer(b"".join(table["data"].to_pylist()), _SUFFIX)
-            told, (rest, repeated) = found[found["told"]], _repeated(found[~found["told"]])
-            hits = np.concatenate([told, rest[repeated]])
-            return _ranges(bucket, hits["key"], hits["start"].astype(np.int64), length)
         table = table.combine_chunks()
         data, _ = utf8(table["data"].combine_chunks())
         lists = [table[c].combine_chunks() for c in ("starts", "ends")]
         counts = np.diff(lists[0].offsets.to_numpy())
         starts, ends = (x.flatten().to_numpy().astype(np.int64) for x in lists)
+        if table["bucket"][0].as_py() < 0:
+            return _ranges(np.repeat(table["key"].to_numpy(), counts), starts, length)
         at, start, owner = _suffixes(starts, ends, counts, length)
         doc = table["doc"].to_numpy()[owner]
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -313,7 +319,7 @@ def _sort_suffixes(length: int):
         least = np.minimum.reduceat(doc[left], np.flatnonzero(new)) if len(left) else doc[:0]
         hit = left[doc[left] > least[np.cumsum(new) - 1]]
         key, start = table["key"].to_numpy()[owner[hit]], start[hit]
-        return _ranges(bucket, key, start, length)
+        return _ranges(key, start, length)
 
     return sort
 
@@ -362,7 +368,7 @@ def remove_repeats(
     told = texts.join(answers.groupBy("key").agg(answer.alias("answers")), "key", "left")
     looked = (
         told.select("doc", "key", "data", "answers")
-        .mapInArrow(_send_bytes(length, 16 * buckets), "bucket int, doc long, key long, starts array<int>, ends array<int>, data binary")
+        .mapInArrow(_send_bytes(length, 16 * buckets), "bucket long, doc long, key long, starts array<int>, ends array<int>, data binary")
         .groupBy("bucket")
         .applyInArrow(_sort_suffixes(length), _ANSWER)
     )
