@@ -49,7 +49,7 @@ def log_summary(lines: DataFrame) -> DataFrame:
 def summary_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Re-read a written summary (any layout below ``folder``) as typed rows,
     the total recomputed from up and down."""
-    lines = S.scan_text_lines(spark, folder)
+    lines = S.written_lines(spark, folder)
     return M.add_total(REC.parse_traffic_summary(lines, keep=[]))
 
 
@@ -113,7 +113,7 @@ def summarize_compressed_logs(spark: SparkSession, src, out: str) -> DataFrame:
     src, out = _require(src, out)
     _refuse_existing(spark, out)
     W.write_tsv(log_summary(S.scan_compressed(spark, src)), out)
-    return W.parse_summary_text(spark.read.text(out))
+    return W.parse_summary_text(S.written_lines(spark, out).select("value"))
 
 
 def rank_summary(spark: SparkSession, src: str, out: str) -> str:

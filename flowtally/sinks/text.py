@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions import fields as X
 from flowtally.operators.ordering import by_total_desc, number_rows
-from flowtally.sources.text import decoded_file_path, relative_path
+from flowtally.sources.text import relative_path, written_lines
 
 SUMMARY_COLUMNS = ("phone", "up_flow", "down_flow", "total_flow")
 
@@ -107,16 +107,8 @@ def lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
     ``file_path`` (relative to ``path``), ``_split`` (the split's start byte)
     and ``_row`` (the row's place in its split). A file scan returns the same
     rows in the same order each time it runs, so the order is stable."""
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            relative_path(decoded_file_path(), path).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-            "value",
-        )
-    )
+    lines = written_lines(spark, path)
+    return lines.select(relative_path(F.col("_path"), path).alias("file_path"), "_split", "_row", "value")
 
 
 def file_order() -> list[Column]:

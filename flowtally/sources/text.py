@@ -18,6 +18,8 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions.fields import BYTE_ORDER_MARK
+
 # Largest read task when packing small files, as the jobs configure it.
 PACKED_SPLIT_BYTES = 256 * 1024 * 1024
 
@@ -118,6 +120,38 @@ def scan_compressed(spark: SparkSession, paths: Paths) -> DataFrame:
     return scan_text_lines(spark, paths)
 
 
+def written_lines(spark: SparkSession, paths: Paths, only: str = "*") -> DataFrame:
+    """Lines of written text, such as job output, exactly as stored: ``_path`` of the
+    file, ``_split`` (the start of the piece that a task reads), ``_row`` (the line's place
+    in that piece) and ``value``.
+
+    Spark's reader drops a U+FEFF at the start of a file. In a log file it is a mark
+    of the encoding; in a summary it belongs to the first phone, and is put back here.
+    Whether a file had one follows from its size, so the files are read once more, except
+    compressed ones, whose size tells nothing. ``only`` is a pattern for file names.
+    """
+    reader = _reader(spark).option("pathGlobFilter", only).option("lineSep", "\n")
+    lines = reader.text(_paths(paths)).select(
+        decoded_file_path().alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("_metadata.file_size").alias("_size"),
+        "value",
+    )
+    files = lines.where(~F.col("_path").rlike(r"\.(gz|bz2|deflate|lz4|snappy|zst)\z")).groupBy("_path").agg(
+        F.min(F.struct("_split", "_row"))["_row"].alias("_row"),
+        (F.max("_size") - F.sum(F.octet_length("value").cast("long") + 1)).alias("_more"),
+    )
+    # The mark has three bytes. A file without a final line end has one less than counted.
+    marked = files.where(F.col("_more").isin(2, 3)).select("_row", F.lit(BYTE_ORDER_MARK).alias("_mark"))
+    if not marked.isEmpty():
+        value = F.concat(F.coalesce("_mark", F.lit("")), "value").alias("value")
+        lines = lines.join(marked, "_row", "left").select("_path", "_split", "_row", value)
+    # Files of other tools can end lines with CR LF, or with CR alone.
+    pieces = F.split(F.regexp_replace("value", r"\r\z", ""), "\r", -1)
+    return lines.select("_path", "_split", "_row", F.explode(pieces).alias("value"))
+
+
 def scan_job_output(
     spark: SparkSession, folders: Paths, root: str | None = None
 ) -> DataFrame:
@@ -127,9 +161,8 @@ def scan_job_output(
     ``root`` when given) and ``value``, the line exactly as stored. Only files
     named ``part*`` are read; markers and hidden files contribute nothing.
     """
-    df = _reader(spark).option("pathGlobFilter", "part*").text(_paths(folders))
-    full = decoded_file_path()
-    folder = F.regexp_replace(full, r"/[^/]*\z", "")
+    df = written_lines(spark, folders, "part*")
+    folder = F.regexp_replace("_path", r"/[^/]*\z", "")
     if root is not None:
         folder = relative_path(folder, root)
     return df.select(folder.alias("output_dir"), "value")

@@ -336,3 +336,23 @@ def test_resume_bucketed_rebuilds_unfinished_buckets(spark, scratch):
         (0, "13900000001\t6\t6\t12"), (1, "15000000002\t1\t2\t3")]
     ranking = [r.value for r in W.read_ordered_lines(spark, out + "_sorted").orderBy("position").collect()]
     assert ranking == ["13900000001\t6\t6\t12", "15000000002\t1\t2\t3"]
+
+
+def test_phones_that_begin_with_a_mark_survive_reading_back(spark, scratch):
+    # Made-up phones; a U+FEFF inside a line is part of the text.
+    phones = ["﻿13900000001", "﻿15000000002", "﻿"]
+    lines = "".join(f"1\t{p}\t{k}\t5\t200\n" for k, p in enumerate(phones))
+    write(scratch, "in/log.dat", ("﻿" + lines).encode())
+    out, ranking = jobs.summarize_and_rank(spark, f"{scratch}/in", f"{scratch}/out")
+    for folder in (out, ranking):
+        back = W.parse_summary_text(W.read_ordered_lines(spark, folder)).collect()
+        assert sorted(r.phone for r in back) == sorted(phones)
+    stored = [f"{p}\t{k}\t5\t{k + 5}" for k, p in enumerate(phones)]
+    assert sorted(r.value for r in S.scan_job_output(spark, [out]).collect()) == sorted(stored)
+    ranked = jobs.rank_summary(spark, out, f"{scratch}/again")
+    assert sorted(r.value for r in S.written_lines(spark, ranked).collect()) == sorted(stored)
+    # Files of other tools: without a final line end, with other line ends, compressed.
+    write(scratch, "old/run/part-1", "﻿1\t2\t3\r\n4\t5\t6\n7\t8\t9".encode())
+    write(scratch, "old/run/part-2.gz", gzip.compress(b"a\t2\t3\rb\t5\t6\n"))
+    old = S.scan_job_output(spark, f"{scratch}/old", root=f"{scratch}/old").collect()
+    assert sorted(tuple(r) for r in old) == [("run", v) for v in ("4\t5\t6", "7\t8\t9", "a\t2\t3", "b\t5\t6", "﻿1\t2\t3")]
