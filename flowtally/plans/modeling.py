@@ -72,36 +72,43 @@ def _unscale(v: float) -> float:
     return math.copysign(math.expm1(abs(v)), v)
 
 
+#: Lines that a day has at least to count for the range of a forecast, as a share of
+#: those of the busiest day.
+USUAL_SHARE = 0.1
+
+
 def bucket_traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast each bucket's traffic for every hour of the day after the data.
 
     The pattern learned is the bucket's hour-of-day profile: for each hour of
-    the day, the average traffic in that hour over all days on which log files
-    were cut (hours without traffic count as zero), with the lowest and highest
-    day as a range. Records without a readable time, or stamped later than their
-    file, are left out, and so are stray records of days without files.
+    the day, the average traffic in that hour over all days of the log (hours
+    without traffic count as zero). A day counts by its number of lines, so that
+    a day of which only few stray records arrived hardly lowers the average. The
+    range is that of the lowest and highest day, of those with at least
+    ``USUAL_SHARE`` of the busiest day's lines. Records without a readable time,
+    or stamped later than their file, are left out.
     """
-    log = flow_lines(spark, tables)
-    cut = X.name_timestamp(F.col("source_file"), "log_")
-    days = reliable_checkpoint(
-        log.select("source_file").distinct().select(F.to_date(cut).alias("day")).where("day is not null").distinct()
-    )
-    lines = REC.kept_log_fields(log)
+    lines = REC.kept_log_fields(flow_lines(spark, tables))
     f = F.col(REC.FIELDS)
     ms = X.record_millis(f)
     recs = lines.select(
         ms.alias("ms"),
         B.prefix_bucket(REC.log_phone()).alias("bucket"),
         X.checked_add(REC.log_up(), REC.log_down()).alias("flow"),
-        cut.alias("cut"),
+        X.name_timestamp(F.col("source_file"), "log_").alias("cut"),
     ).where(F.timestamp_millis("ms") <= F.col("cut"))
     hour_of_day = F.floor(F.pmod(F.col("ms"), F.lit(X.MILLIS_PER_DAY)) / F.lit(X.MILLIS_PER_HOUR))
-    hourly = recs.groupBy(
-        "bucket",
-        X.millis_to_day(F.col("ms")).alias("day"),
-        hour_of_day.cast("int").alias("hour_of_day"),
-    ).agg(X.checked_sum("flow").alias("flow"))
+    hourly = reliable_checkpoint(
+        recs.groupBy(
+            "bucket",
+            X.millis_to_day(F.col("ms")).alias("day"),
+            hour_of_day.cast("int").alias("hour_of_day"),
+        ).agg(X.checked_sum("flow").alias("flow"), F.count(F.lit(1)).alias("lines"))
+    )
+    days = hourly.groupBy("day").agg(F.sum("lines").alias("lines"))
     last_day = days.agg(F.max("day")).scalar()
+    usual = F.col("lines") >= USUAL_SHARE * days.agg(F.max("lines")).scalar()
+    days = days.withColumn("usual", usual)
     n_buckets = len(B.DEFAULT_BUCKET_RANGES) + 1
     grid = (
         spark.range(n_buckets)
@@ -109,13 +116,13 @@ def bucket_traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(days)
     )
-    filled = grid.join(hourly, ["bucket", "day", "hour_of_day"], "left").select(
-        "bucket", "day", "hour_of_day", F.coalesce("flow", F.lit(0)).alias("flow")
+    filled = grid.join(hourly.drop("lines"), ["bucket", "day", "hour_of_day"], "left").select(
+        "bucket", "hour_of_day", "lines", "usual", F.coalesce("flow", F.lit(0)).alias("flow")
     )
     profile = filled.groupBy("bucket", "hour_of_day").agg(
-        F.avg("flow").alias("forecast_flow"),
-        F.min("flow").alias("low_flow"),
-        F.max("flow").alias("high_flow"),
+        (F.sum(F.col("flow").cast("double") * F.col("lines")) / F.sum("lines")).alias("forecast_flow"),
+        F.min(F.when(F.col("usual"), F.col("flow"))).alias("low_flow"),
+        F.max(F.when(F.col("usual"), F.col("flow"))).alias("high_flow"),
         F.count(F.lit(1)).cast("int").alias("history_days"),
     )
     target = F.date_add(last_day, 1)
