@@ -45,16 +45,26 @@ KNOWN_WORDS = 1_000_000
 #: Bytes of ids or codes that are turned into arrays at a time.
 PART_BYTES = 1 << 21
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
-_LETTER = np.zeros(256, bool)
-_LETTER[65:91] = _LETTER[97:123] = True
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[33:127] = True
+# Kinds of bytes: white space, ASCII letters, other visible ASCII characters, first
+# bytes of two-byte characters (none of which is white space), and what follows them.
+_OTHER, _BLANK, _LETTER, _MARK, _FIRST, _NEXT = range(6)
 
-# First bytes of two-byte characters, none of which is white space.
-_TWO_BYTES = np.zeros(256, bool)
-_TWO_BYTES[0xC3:0xE0] = True
+
+def _kind(byte: int) -> int:
+    if chr(byte).isspace() and 9 <= byte <= 32 and not 28 <= byte <= 31:
+        return _BLANK
+    if 33 <= byte < 127:
+        return _LETTER if chr(byte).isalpha() else _MARK
+    return _FIRST if 0xC3 <= byte < 0xE0 else _NEXT if 0x80 <= byte < 0xC0 else _OTHER
+
+
+_KINDS = bytes(map(_kind, range(256)))
+
+# Neighbours, as eight times the first one's kind and the second one's, between which a
+# word starts: 1 for always, 2 if the first byte ends a two-byte character.
+_STARTS = bytearray(256)
+_STARTS[8 * _LETTER + _BLANK] = _STARTS[8 * _MARK + _BLANK] = _STARTS[8 * _LETTER + _MARK] = 1
+_STARTS[8 * _NEXT + _BLANK] = 2
 
 
 # ------------------------------------------------------------------- encoding
@@ -64,11 +74,14 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where words start: places that no token spans. These are the starts of texts,
     of white space after a visible character, and of ASCII marks and digits after an
     ASCII letter."""
-    before = np.roll(data, 1)
-    visible = _VISIBLE[before] | ((before >= 0x80) & _TWO_BYTES[np.roll(data, 2)])
-    cut = (_WHITE[data] & visible) | (_VISIBLE[data] & ~_LETTER[data] & _LETTER[before])
-    cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    return np.flatnonzero(cut)
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    pairs = kinds[:-1] * np.uint8(8) + kinds[1:]
+    found = np.frombuffer(bytearray(pairs.tobytes().translate(_STARTS)), np.uint8)
+    unsure = np.flatnonzero(found == 2)
+    found[unsure[kinds[unsure - 1] != _FIRST]] = 0
+    starts = np.concatenate([[False], found.view(np.int8) > 0])
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(starts)
 
 
 class _Encoder:
@@ -86,17 +99,23 @@ class _Encoder:
         plain, tokenize, known = [], self._model.tokenize, self._known
         for word in words:
             text = word.decode()
-            if text.removeprefix(" ").isalpha():
-                plain.append(text)
+            # A line end before letters is a part of its own.
+            letters = text.removeprefix("\n") if len(text) > 1 else text
+            if letters.removeprefix(" ").isalpha():
+                plain.append((word, letters))
             else:
-                parts = self._cut.pre_tokenize_str(text)
-                known[word] = [t.id for part, _ in parts for t in tokenize(part)]
+                known[word] = self._ids(text)
         if plain:
+            line_end = self._ids("\n")
             # Letters after at most one blank are merged as one part. The library
             # writes their bytes as characters; that of a line end is Ċ.
-            [(spelled, _)] = self._bytes.pre_tokenize_str("\n".join(plain))
-            for text, part in zip(plain, spelled.split("Ċ")):
-                known[text.encode()] = [t.id for t in tokenize(part)]
+            [(spelled, _)] = self._bytes.pre_tokenize_str("\n".join(letters for _, letters in plain))
+            for (word, _), part in zip(plain, spelled.split("Ċ")):
+                ids = [t.id for t in tokenize(part)]
+                known[word] = line_end + ids if word[0] == 10 else ids
+
+    def _ids(self, text: str) -> list[int]:
+        return [t.id for part, _ in self._cut.pre_tokenize_str(text) for t in self._model.tokenize(part)]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
