@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowtally.plans import approximate, subscribers, summaries, traffic
+from flowtally.plans import approximate, audiences, subscribers, summaries, traffic
 from tests.compare import duckdb_rows, same_rows, statement_for
 
 CASES = [
@@ -35,3 +35,25 @@ def test_sketches_come_close_to_exact_counts(spark, request, tables):
     assert {(r.period, r.period_start) for r in got} == set(exact)
     for r in got:
         assert abs(r.phones - len(exact[r.period, r.period_start])) <= 0.05 * len(exact[r.period, r.period_start])
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_similar_hosts_are_exact_and_nearly_all_found(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    got = {tuple(r) for r in audiences.similar_hosts(spark, folder).collect()}
+    want = set(duckdb_rows(statement_for("similar_hosts"), folder))
+    assert got <= want and len(got) >= 0.95 * len(want)
+
+
+def test_similar_sets_of_all_sizes(spark):
+    # Sets of 1 to 400 numbers, each beside one that it shares a known part with.
+    rows, want = [("one", 0, 1), ("two", 0, 1)], {}
+    for n in range(1, 101):
+        first, second = range(0, 4 * n), range(n, 5 * n) if n % 2 else range(3 * n, 7 * n)
+        for name, own in (("a", first), ("b", second)):
+            rows += [(f"{name}{n:03}", n * 1000 + k, 1) for k in own for _ in range(1 + k % 2)]
+        if n % 2:
+            want[f"a{n:03}", f"b{n:03}"] = (3 * n, 0.6)
+    sets = spark.createDataFrame(rows, "name string, number int, shared int")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in audiences.similar_sets(sets, "name", "number").collect()}
+    assert got.items() <= want.items() and len(got) >= 0.95 * len(want)
