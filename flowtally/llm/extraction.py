@@ -24,26 +24,22 @@ EXAMPLES = 1500
 
 _BITS = 14
 
-_MEANING = frozenset(["article", "aside", "footer", "form", "header", "main", "nav", "section", "title"])
-
 #: Pages that are labelled together.
 _TOGETHER = 128
 
 
 def _clues(block: Block) -> list[str]:
     """What the model knows of a block."""
-    tags, text = block.tags, block.text
+    element, text = block.element, block.text
     size, share = len(text).bit_length(), round(4 * block.linked / len(text))
     out = ["any", f"size {size}", f"links {share}", f"end {text[-1] in '.!?…。'}", f"mark {'©' in text}"]
-    out.append(f"tag {tags[-1][0] if tags else ''}")
-    for name, words in set(tags):
+    out.append(f"tag {element.name if element else ''}")
+    for name, words in element.around if element else ():
         out.append(f"in {name}")
         out += [f"class {w}" for w in words.split()]
     # The innermost tag that has a name of its own, or a meaning, counts most.
-    for name, words in reversed(tags):
-        if words or name in _MEANING:
-            out += [f"inner {w}" for w in words.split() or [name]]
-            break
+    if element and element.named:
+        out += [f"inner {w}" for w in element.named.words.split() or [element.named.name]]
     return out
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import random
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 
 #: Tags that don't end a block of text.
@@ -28,6 +29,9 @@ HIDDEN = frozenset("canvas iframe noscript object script style svg template text
 CLOSES = {"li": {"li"}, "option": {"option"}, "tr": {"tr", "td", "th"}}
 CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
 
+#: Tags that say what a part of a page is for.
+MEANING = frozenset(["article", "aside", "footer", "form", "header", "main", "nav", "section", "title"])
+
 # A quote holds a value together, ">" included, only where the value begins with it.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+"
@@ -37,13 +41,33 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _WORDS = re.compile(r"[A-Za-z]+")
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open tag: its name, and the words of its class, id and role. ``around`` has
+    these two of each different tag that it stands in, its own included. ``named`` is the
+    innermost of them with such words or a meaning. All blocks inside an element share it."""
+
+    name: str
+    words: str
+    parent: "Element | None"
+    around: frozenset[tuple[str, str]] = field(init=False)
+    named: "Element | None" = field(init=False)
+
+    def __post_init__(self) -> None:
+        own, outer = (self.name, self.words), self.parent.around if self.parent else frozenset()
+        self.around = outer if own in outer else outer | {own}
+        if self.words or self.name in MEANING:
+            self.named = self
+        else:
+            self.named = self.parent.named if self.parent else None
+
+
 @dataclass
 class Block:
-    """A text, the tags around it from the outside in (with the words of their
-    class, id and role), and how many of its characters are links."""
+    """A text, the innermost element around it, and how many of its characters are links."""
 
     text: str
-    tags: tuple[tuple[str, str], ...]
+    element: Element | None
     linked: int
 
 
@@ -51,16 +75,19 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks with visible characters, in page order. Character references are
     decoded and runs of white space are one blank."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[Element] = []
+    open_: Counter[str] = Counter()
     parts: list[str] = []
     linked = anchors = at = 0
     html = html or ""
+    # No tag ends after the last of these, so none is looked for there.
+    last = html.rfind(">") + 1
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(stack), min(linked, len(text))))
+            blocks.append(Block(text, stack[-1] if stack else None, min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -70,10 +97,18 @@ def leaf_blocks(html: str | None) -> list[Block]:
             parts.append(text)
             linked += len(text) if anchors else 0
 
-    while (tag := _TAG.search(html, at)) is not None:
+    def leave(element: Element) -> None:
+        while True:
+            open_[stack[-1].name] -= 1
+            if stack.pop() is element:
+                return
+
+    while at < last and (tag := _TAG.search(html, at, last)) is not None:
         add(html[at : tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                at = len(html)
             continue
         if name in HIDDEN:
             if not tag[1] and not tag[3].endswith("/"):
@@ -89,17 +124,16 @@ def leaf_blocks(html: str | None) -> list[Block]:
         close()
         anchors = 0
         if tag[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if open_[name]:
+                leave(next(e for e in reversed(stack) if e.name == name))
         elif name not in VOID:
             # An open paragraph ends where another block begins.
             ends = CLOSES.get(name, set()) | {"p"}
-            while stack and stack[-1][0] in ends:
-                stack.pop()
+            while stack and stack[-1].name in ends:
+                leave(stack[-1])
             names = " ".join(_NAMES.findall(tag[3])) if tag[3] else ""
-            stack.append((name, " ".join(_WORDS.findall(names)).lower()))
+            stack.append(Element(name, " ".join(_WORDS.findall(names)).lower(), stack[-1] if stack else None))
+            open_[name] += 1
     add(_UNFINISHED.sub("", html[at:]))
     close()
     return blocks
@@ -189,12 +223,9 @@ def example_pages(pages: int, seed: int = 0) -> list[tuple[list[Block], list[int
 def _is_main(block: Block) -> bool:
     """In an example page: inside the main part, and not in a part inside it that
     belongs elsewhere."""
-    inside = False
-    for tag in block.tags:
-        if tag[0] in ("nav", "footer") or tag in _OTHER:
-            return False
-        inside |= tag in _MAIN
-    return inside
+    around = block.element.around if block.element else frozenset()
+    other = any(tag in _OTHER or tag[0] in ("nav", "footer") for tag in around)
+    return not other and any(tag in _MAIN for tag in around)
 
 
 _OTHER = frozenset(_ASIDES + _COMMENTS + _MENUS + _FOOTERS)
