@@ -217,6 +217,17 @@ def example_pages(pages: int, seed: int = 0) -> list[tuple[list[Block], list[int
             body = element(("div", dice.choice(["wrapper", "page", "container", "site"])), body)
         blocks = leaf_blocks(f"<html><head><title>{sentences(1, 1)}</title></head><body>{body}</body></html>")
         out.append((blocks, [int(_is_main(b)) for b in blocks]))
+
+    # Pages that are laid out as a table, with the article in a cell without a name.
+    # There, the letter y marks its text; the model doesn't see letters.
+    for _ in range(pages // 8):
+        own = dice.choice([element(("h1", ""), sentences(1, 1)), ""]) + dice.choice([prose(2, 9), sentences(2, 12)])
+        cells = [dice.choice([links(), aside()]), own.replace("x", "y"), dice.choice([links(), aside()])]
+        row = "".join(element(("td", ""), cell) for cell in cells[dice.randint(0, 1) : dice.randint(2, 3)])
+        rows = [element(("td", ""), links()), row, element(("td", ""), f"&copy; xxx. {sentences(1, 1)}")]
+        table = "".join(element(("tr", ""), r) for r in rows[dice.randint(0, 1) : dice.randint(2, 3)])
+        blocks = leaf_blocks(f"<html><body><table>{table}</table></body></html>")
+        out.append((blocks, [int("y" in b.text) for b in blocks]))
     return out
 
 

@@ -2,6 +2,7 @@
 force on small rows."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -198,3 +199,28 @@ def test_conversations_round_trip(spark):
         assert r.valid == (r.conv_id in (1, 3))
     assert chat.format_conversations(df.where("false")).count() == 0
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_laid_out_as_tables_keep_their_article(spark):
+    # A made-up article.
+    text = "The river rose again last night, and two roads were closed until noon. Nobody was hurt."
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul>"
+    inner = [f"<h1>Flood in the valley</h1><p>{text}</p><p>{text}</p>", f"<article><h1>Flood in the valley</h1><p>{text}</p><p>{text}</p></article>"]
+    rows = [(f"<table><tr><td>{menu}</td><td>{x}</td></tr></table>",) for x in inner]
+    found = spark.createDataFrame(rows, "html string").select(extraction.main_text("html", extraction.learn_layout()).alias("t"))
+    assert [r.t for r in found.collect()] == [f"Flood in the valley\n\n{text}\n\n{text}"] * 2
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<a " * 300_000, 1),
+        ("<div>x" * 50_000, 50_000),
+        ("<div>" * 50_000 + "</p>" * 50_000 + "x", 1),
+        ("a<!-- <b> c", 1),
+    ],
+)
+def test_broken_pages_take_time_in_proportion(html, texts):
+    start = time.monotonic()
+    assert len(pages.leaf_blocks(html)) == texts
+    assert time.monotonic() - start < 20
