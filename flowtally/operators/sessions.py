@@ -24,45 +24,37 @@ from flowtally.storage import reliable_checkpoint
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
-def sessionize(
-    df: DataFrame,
-    key: str = "phone",
-    time_ms: str = "record_ms",
-    gap_ms: int = SESSION_GAP_MS,
-    measures: Sequence[str] = ("up_flow", "down_flow"),
+def number_sessions(
+    df: DataFrame, key: str, time_ms: str, gap_ms: int = SESSION_GAP_MS, then_by: str | None = None
 ) -> DataFrame:
-    """One row per session: ``key, session_start, session_end, lines`` and the
-    summed ``measures``. A gap longer than ``gap_ms`` starts a new session; a
-    gap of exactly ``gap_ms`` does not. Times are epoch milliseconds."""
-    tagged = (
-        df.select(key, time_ms, *measures)
-        .orderBy(F.col(key).asc(), F.col(time_ms).asc())
-        .withColumn(ROW_ID, F.monotonically_increasing_id())
-    )
+    """Each record of ``df`` with its session's number ``_session``, unique over all keys.
+
+    Records of a key at the same time are ordered by ``then_by``, if given; ``_before``
+    is then the value of ``then_by`` in the session's record before, null for the first.
+    """
+    order = [F.col(c).asc() for c in (key, time_ms, then_by) if c]
+    tagged = df.orderBy(*order).withColumn(ROW_ID, F.monotonically_increasing_id())
     tagged = reliable_checkpoint(tagged).withColumn(PART_ID, F.shiftright(F.col(ROW_ID), ROW_BITS))
 
     # Last record of every partition, and for each partition the last record
     # of the nearest earlier non-empty one.
-    ends = tagged.groupBy(PART_ID).agg(
-        F.max_by(F.struct(F.col(key).alias("k"), F.col(time_ms).alias("t")), F.col(ROW_ID)).alias("_end"),
+    record = F.struct(
+        F.col(key).alias("k"), F.col(time_ms).alias("t"), (F.col(then_by) if then_by else F.lit(None)).alias("v")
     )
+    ends = tagged.groupBy(PART_ID).agg(F.max_by(record, F.col(ROW_ID)).alias("_end"))
     before = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(PART_ID, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
 
     inside = Window.partitionBy(PART_ID).orderBy(ROW_ID)
-    prev_key = F.lag(key).over(inside)
-    prev_time = F.lag(time_ms).over(inside)
-    with_prev = tagged.join(F.broadcast(carry), PART_ID, "left").select(
-        "*",
-        F.when(prev_key.isNull(), F.col("_carry.k")).otherwise(prev_key).alias("_pk"),
-        F.when(prev_key.isNull(), F.col("_carry.t")).otherwise(prev_time).alias("_pt"),
+    with_prev = tagged.join(F.broadcast(carry), PART_ID, "left").withColumn(
+        "_prev", F.coalesce(F.lag(record).over(inside), F.col("_carry"))
     )
     starts = with_prev.withColumn(
         "_start",
         (
-            F.col("_pk").isNull()
-            | (F.col("_pk") != F.col(key))
-            | ((F.col(time_ms) - F.col("_pt")) > F.lit(gap_ms))
+            F.col("_prev").isNull()
+            | ~F.col("_prev.k").eqNullSafe(F.col(key))
+            | ((F.col(time_ms) - F.col("_prev.t")) > F.lit(gap_ms))
         ).cast("long"),
     )
 
@@ -75,6 +67,21 @@ def sessionize(
     numbered = starts.join(F.broadcast(offsets), PART_ID).withColumn(
         "_session", F.col("_s0") + F.sum("_start").over(running)
     )
+    ahead = [F.when(F.col("_start") == 0, F.col("_prev.v")).alias("_before")] if then_by else []
+    return numbered.select(*df.columns, "_session", *ahead)
+
+
+def sessionize(
+    df: DataFrame,
+    key: str = "phone",
+    time_ms: str = "record_ms",
+    gap_ms: int = SESSION_GAP_MS,
+    measures: Sequence[str] = ("up_flow", "down_flow"),
+) -> DataFrame:
+    """One row per session: ``key, session_start, session_end, lines`` and the
+    summed ``measures``. A gap longer than ``gap_ms`` starts a new session; a
+    gap of exactly ``gap_ms`` does not. Times are epoch milliseconds."""
+    numbered = number_sessions(df.select(key, time_ms, *measures), key, time_ms, gap_ms)
     return numbered.groupBy(key, "_session").agg(
         F.timestamp_millis(F.min(time_ms)).alias("session_start"),
         F.timestamp_millis(F.max(time_ms)).alias("session_end"),
