@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.streaming import landing as L
+from flowtally.streaming import quotas
 from flowtally.streaming import state as S
 from flowtally.streaming.reports import state_streams
 
@@ -23,8 +24,10 @@ def start(
     store: str,
     every: str = "1 minute",
     files_per_trigger: int | None = None,
+    quota: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the ingest stream and all state streams; returns the running queries."""
+    """Start the ingest stream and all state streams; returns the running queries.
+    With ``quota`` (bytes a month), subscribers who pass it are announced too."""
     ingest = L.classify_first_deliveries(L.read_landing(spark, landing, files_per_trigger))
     queries = [
         ingest.writeStream.format("parquet")
@@ -38,6 +41,8 @@ def start(
     queries[0].processAllAvailable()
     for name, (stream, mode) in state_streams(spark, store).items():
         queries.append(S.run_stream(spark, stream, store, name, mode, available_now=False, every=every))
+    if quota is not None:
+        queries.append(quotas.watch_quota(spark, store, quota, available_now=False, every=every))
     return queries
 
 

@@ -9,7 +9,7 @@ and writes nothing, so the table is exactly-once across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,13 @@ COMPACT_EVERY = 50
 MAX_FILE_AGE = "36500d"
 
 
-def _change_writer(spark: SparkSession, store: str, name: str, key: str):
+#: Turns a micro-batch and the change table's rows before it into the batch's changes.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _change_writer(
+    spark: SparkSession, store: str, name: str, key: str, merge: Merge | None = None, schema: str | None = None
+):
     folder = f"{store}/state/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -34,6 +40,9 @@ def _change_writer(spark: SparkSession, store: str, name: str, key: str):
             return
         if path_exists(spark, target):
             set_aside(spark, target, "incomplete", hidden=True)
+        if merge is not None:
+            known = current(batch.sparkSession, store, name, [key], schema, upto=batch_id - 1)
+            batch = merge(batch, known)
         batch.write.parquet(target)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             compact(spark, store, name, [key])
@@ -49,6 +58,8 @@ def run_stream(
     mode: str = "update",
     available_now: bool = True,
     every: str = "1 minute",
+    merge: Merge | None = None,
+    schema: str | None = None,
 ):
     """Run (or resume) ``stream`` into the state table ``name`` of ``store``.
 
@@ -57,11 +68,15 @@ def run_stream(
     file sink. With ``available_now`` the call returns once everything
     available has been processed; otherwise the query keeps running on a
     processing-time trigger of ``every`` and is returned.
+
+    With ``merge``, an ``update`` stream may be one without aggregation: the rows of
+    a micro-batch and the current table before it (of the given ``schema``) are merged
+    into the rows to change.
     """
     checkpoint = f"{store}/_checkpoints/{name}"
     if mode == "update":
         writer = stream.writeStream.outputMode("update").foreachBatch(
-            _change_writer(spark, store, name, stream.columns[0])
+            _change_writer(spark, store, name, stream.columns[0], merge, schema)
         )
         target = None
     else:
@@ -119,18 +134,19 @@ def _latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def current(
-    spark: SparkSession, store: str, name: str, keys: Sequence[str], schema: str
+    spark: SparkSession, store: str, name: str, keys: Sequence[str], schema: str, upto: int | None = None
 ) -> DataFrame:
-    """The current rows of a change table: per key, the latest batch's row.
+    """The current rows of a change table: per key, the latest batch's row (of the
+    batches up to ``upto``, if given).
 
     When the table has been compacted, the newest snapshot stands for every
     batch up to it and only later batches are read (the batch folders are
     pruned by their ``batch_id``).
     """
     folder = f"{store}/state/{name}"
-    if not path_exists(spark, folder):
+    if not path_exists(spark, folder) or upto is not None and upto < 0:
         return spark.createDataFrame([], schema)
-    return _latest_rows(_changes(spark, folder), keys)
+    return _latest_rows(_changes(spark, folder, upto), keys)
 
 
 def compact(spark: SparkSession, store: str, name: str, keys: Sequence[str]) -> int | None:
