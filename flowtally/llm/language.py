@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flowtally.llm.arrays import BLOCK_BYTES, RangeHash, blocks, runs, slices, utf8
 from flowtally.llm.crf import Crf, Features
+from flowtally.storage import reliable_checkpoint
 
 #: The label of a text without letters.
 UNKNOWN = "und"
@@ -39,10 +40,12 @@ _LETTER[97:123] = _LETTER[128:] = True
 @dataclass(frozen=True)
 class Sample:
     """Bounds of what the model learns from: different texts of each language,
-    characters from the start of each, and stretches of words."""
+    characters from the start of each, characters of all together, and stretches of
+    words. With many languages, each text's share of all characters gets smaller."""
 
     documents: int = 400
     characters: int = 50_000
+    all_characters: int = 100_000_000
     stretches: int = 6_000
 
 
@@ -126,12 +129,19 @@ def learn_languages(
     ).where("use and lang is not null").where(has_letters("text"))
     rows = rows.withColumn("place", F.xxhash64("text"))
     # Copies of a text are one, and only hashes are ranked.
-    ranked = rows.select("lang", "place").distinct().withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    places = reliable_checkpoint(rows.select("lang", "place").distinct())
+    counts = places.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Hashes are spread evenly. The lowest ones, up to where twice as many as needed are
+    # expected, hold the first texts; so no task ranks all hashes of a frequent language.
+    limit = F.lit(-(2.0**63)) + F.lit(2.0**64 * 2 * sample.documents) / F.col("n")
+    low = places.join(F.broadcast(counts), "lang").where(F.col("place") <= limit)
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    last = reliable_checkpoint(
+        ranked.where(F.col("rank") <= sample.documents).groupBy("lang").agg(F.max("place").alias("last"))
     )
-    last = ranked.where(F.col("rank") <= sample.documents).groupBy("lang").agg(F.max("place").alias("last"))
+    share = sample.all_characters // max(1, last.count() * sample.documents)
     chosen = rows.join(F.broadcast(last), "lang").where("place <= last")
-    start = F.substring("text", 1, sample.characters).alias("text")
+    start = F.substring("text", 1, max(1, min(sample.characters, share))).alias("text")
     texts = chosen.select("place", "lang", start).distinct().orderBy("place", "lang").toArrow()
     if not texts.num_rows:
         return None
