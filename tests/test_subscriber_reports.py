@@ -57,3 +57,22 @@ def test_similar_sets_of_all_sizes(spark):
     sets = spark.createDataFrame(rows, "name string, number int, shared int")
     got = {(r[0], r[1]): (r[2], r[3]) for r in audiences.similar_sets(sets, "name", "number").collect()}
     assert got.items() <= want.items() and len(got) >= 0.95 * len(want)
+
+
+def test_cube_spreads_sums_but_not_phones(spark, scratch, capsys):
+    # Two phones, one of them twice in a network and once without a category.
+    rows = [("a", "x:n1", "c1"), ("a", "x:n1", "c2"), ("a", "x:n2", ""), ("b", "x:n1", "c1"), ("b", "x:n1", "c1")]
+    lines = [("f", k, "\t".join(["0", p, n, "", "", c, "1", "1", "1", "2", "200"])) for k, (p, n, c) in enumerate(rows)]
+    spark.createDataFrame(lines, "source_file string, line_no int, value string").write.parquet(
+        f"{scratch}/flow_lines.parquet"
+    )
+    cube = traffic.traffic_cube(spark, scratch)
+    phones = {(r.by_day, r.by_network, r.by_category, r.network, r.category): r.phones for r in cube.collect()}
+    assert phones[False, False, False, None, None] == phones[True, False, False, None, None] == 2
+    assert phones[False, True, False, "n1", None] == phones[False, False, True, None, "c1"] == 2
+    assert phones[False, True, False, "n2", None] == phones[False, False, True, None, None] == 1
+    assert phones[False, True, True, "n1", "c2"] == phones[True, True, True, "n2", None] == 1
+    capsys.readouterr()
+    cube.explain()
+    spread = [line for line in capsys.readouterr().out.splitlines() if "Expand [" in line]
+    assert spread and not any("phone#" in line for line in spread)
