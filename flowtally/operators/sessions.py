@@ -1,14 +1,14 @@
 """Usage sessions: a phone's records split wherever it was silent for longer
 than a gap.
 
-A window partitioned by phone would put every record of the busiest phone in
-one task. Instead the records are range-partitioned on (phone, time), so a
-busy phone spreads over many tasks; each task compares a record with the one
-before it, the first record of a partition borrows the last record of the
-previous partition from a table with one row per partition, and session
-numbers are a running count of session starts built the same way. The final
-per-session aggregate is partial-aggregated, so even one very long session is
-summed in parallel.
+A window over the records of each phone would put every record of the busiest phone
+in one task. Where only the sessions are wanted, records close in time are summed
+before they meet. Where each record is to get its session's number, they are
+range-partitioned on (phone, time), so a busy phone spreads over many tasks; each
+task compares a record with the one before it, the first record of a partition
+borrows the last record of the previous partition from a table with one row per
+partition, and session numbers are a running count of session starts built the same
+way.
 """
 
 from __future__ import annotations
@@ -80,11 +80,30 @@ def sessionize(
 ) -> DataFrame:
     """One row per session: ``key, session_start, session_end, lines`` and the
     summed ``measures``. A gap longer than ``gap_ms`` starts a new session; a
-    gap of exactly ``gap_ms`` does not. Times are epoch milliseconds."""
-    numbered = number_sessions(df.select(key, time_ms, *measures), key, time_ms, gap_ms)
-    return numbered.groupBy(key, "_session").agg(
-        F.timestamp_millis(F.min(time_ms)).alias("session_start"),
-        F.timestamp_millis(F.max(time_ms)).alias("session_end"),
+    gap of exactly ``gap_ms`` does not. Times are epoch milliseconds.
+
+    Records in the same stretch of ``gap_ms`` are never in different sessions, so each
+    task sums them first. What meets for a key is a row for each stretch with records:
+    few, even for the busiest key.
+    """
+    time = F.col(time_ms)
+    stretches = df.groupBy(key, (time - F.pmod(time, F.lit(max(gap_ms, 1)))).alias("_stretch")).agg(
+        F.min(time).alias("_first"),
+        F.max(time).alias("_last"),
         F.count(F.lit(1)).alias("lines"),
+        *[F.sum(m).alias(m) for m in measures],
+    )
+    # The sort, the windows and what follows each hold a partition in memory. With their
+    # number given, Spark doesn't merge partitions up to its target size.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = stretches.repartition(partitions, key)
+    in_order = Window.partitionBy(key).orderBy("_stretch")
+    silent = (F.col("_first") - F.lag("_last").over(in_order)) > F.lit(gap_ms)
+    starts = stretches.withColumn("_start", F.coalesce(silent, F.lag("lines").over(in_order).isNull()))
+    numbered = starts.withColumn("_session", F.count_if("_start").over(in_order))
+    return numbered.groupBy(key, "_session").agg(
+        F.timestamp_millis(F.min("_first")).alias("session_start"),
+        F.timestamp_millis(F.max("_last")).alias("session_end"),
+        F.sum("lines").alias("lines"),
         *[F.sum(m).cast("bigint").alias(m) for m in measures],
     ).drop("_session")

@@ -112,7 +112,7 @@ def peak_concurrent_subscribers(spark: SparkSession, tables: str) -> DataFrame:
         F.struct(F.get(F.split(X.field(f, 2), ":", 2), 1).alias("network"), X.field(f, 1).alias("phone")).alias("key"),
         X.record_millis(f).alias("record_ms"),
     )
-    online = sessionize(seen.where("record_ms is not null").distinct(), key="key", measures=())
+    online = sessionize(seen.where("record_ms is not null"), key="key", measures=())
     start, end = F.unix_millis("session_start"), F.unix_millis("session_end")
     day = F.floor(start / X.MILLIS_PER_DAY)
     days = F.sequence(day, F.floor(end / X.MILLIS_PER_DAY))

@@ -103,6 +103,15 @@ def test_sessions_match_brute_force_with_a_hot_phone(spark):
     assert got == brute_sessions(rows, gap)
 
 
+def test_sessions_are_not_gathered_in_few_tasks(spark):
+    # A hundred phones: few rows, which Spark would put into one task.
+    df = spark.range(1000).selectExpr(
+        "concat('p', id % 100) phone", "id * 60000 record_ms", "1L up_flow", "1L down_flow"
+    )
+    tasks = SS.sessionize(df).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_frequent_items_bounds_on_skewed_data(spark):
     rng = random.Random(11)
     items = ["hot"] * 3000 + ["warm"] * 300 + [f"c{rng.randrange(5000)}" for _ in range(20000)]
